@@ -68,6 +68,12 @@ def glob_to_regex(pattern: str) -> str:
     return "".join(out)
 
 
+def name_matches(pattern: str, name: str) -> bool:
+    """Whether ``name`` matches ``pattern`` (driver-side check of one name)."""
+    body = glob_to_regex(pattern)[len("(?s)^") : -len("\\z")]
+    return re.fullmatch(body, name, re.S) is not None
+
+
 def _quote(c: str) -> str:
     return "\\" + c if c in ".^$|()[]{}+*?\\/-#&~ " else c
 

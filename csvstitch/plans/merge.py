@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import codec
-from ..functions.patterns import glob_to_regex
+from ..functions.patterns import name_matches
 from ..operators.header import drop_header_lines
 from ..sinks.single_file import output_name, write_single_csv_gz
 from ..sources.files import first_shard, list_shards, read_first_bytes, read_lines
@@ -47,7 +45,7 @@ def merge_csv(
     output path.
     """
     target = output_name(output_prefix)
-    if re.match(glob_to_regex(pattern), target):
+    if name_matches(pattern, target):
         raise ValueError(f"output {target!r} matches the input pattern; a rerun would read it back")
     if not header:
         found = discover_header(spark, pattern).collect()

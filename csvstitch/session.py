@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,15 +14,9 @@ def shared_dir(spark: SparkSession) -> str:
     driver can reach it; a machine-local temporary folder would not survive
     the loss of that machine.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
-        # A single-machine session: its own temporary folder is shared by all its tasks.
-        d = os.path.join(tempfile.gettempdir(), "csvstitch-checkpoints")
-        spark.conf.set("spark.checkpoint.dir", d)
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
     return d.rstrip("/")
 
 
