@@ -21,7 +21,8 @@ from .plans import folders
 from .plans.batch import PUBLISHED, merge_requests
 from .plans.sizing import join_checked
 from .session import fresh_dir
-from .sinks.single_file import output_name, read_published
+from .sinks.single_file import normalize_path
+from .sinks.store import Store
 from .sources.objects import (
     attach_content,
     decode_objects,
@@ -330,19 +331,24 @@ def verify_published_outputs(spark: SparkSession, tables_dir: str, out_root: str
     """Merge every request, then read each published object back in full and check it."""
     reqs = _requests(spark, tables_dir)
     run = merge_requests(spark, reqs, read_table(spark, tables_dir, "objects"), _out_root(spark, out_root))
-    done = run.outcomes.where(F.col("status") == PUBLISHED).select("rid", "output_name", "output_path", "header", "body_lines")
-    rows = done.collect()
-    if not rows:
-        return spark.createDataFrame(
-            [], "request_id BIGINT, output_name STRING, first_line STRING, total_lines BIGINT, final_newline BOOLEAN, readable BOOLEAN"
-        )
-    raw = spark.read.format("binaryFile").load([r.output_path for r in rows])
-    raw = raw.select(F.regexp_replace("path", "^file:(//)?", "").alias("output_path"), "content")
+    done = run.outcomes.where(F.col("status") == PUBLISHED).select(
+        "rid", "output_name", normalize_path(F.col("output_path")).alias("output_path"), "header", "body_lines"
+    )
+    root = run.out_root
+    if not Store(spark, root).exists(root):
+        raw = spark.createDataFrame([], "output_path STRING, content BINARY")
+    else:
+        raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+        raw = raw.select(normalize_path(F.col("path")).alias("output_path"), "content")
     info = inspect_objects(raw, ["output_path"])
-    checked = info.join(done, "output_path")
-    bad = checked.where(
-        (F.col("status") != codec.OK) | (F.col("first_line") != F.col("header")) | (F.col("lines") != F.col("body_lines") + 1) | ~F.col("final_newline")
+    checked = done.join(info, "output_path", "left")
+    good = (
+        (F.col("status") == codec.OK)
+        & (F.col("first_line") == F.col("header"))
+        & (F.col("lines") == F.col("body_lines") + 1)
+        & F.col("final_newline")
     )
+    bad = checked.where(~F.coalesce(good, F.lit(False)))
     if bad.limit(1).count():
         raise RuntimeError("a published object does not read back as written")
     return checked.select(

@@ -5,24 +5,28 @@ explicit_header`` (plus any columns the caller wants to keep). The plan:
 
 1. Live file metadata is derived once; content stays out of it.
 2. Each request's header is resolved (explicit, or discovered from its first
-   candidate) and its files are matched by pattern.
+   candidate) and its files are matched by pattern. These per-request facts
+   are written as a small table, which runs discovery once and cuts the
+   lineage for the steps below.
 3. Requests with a header and at least one file are decoded in **one pass**:
    every matched object is decompressed once, its lines are compared with the
    request's header, and the job writes, partitioned by request, the body
    lines (gzip parts), one marker per header copy, and one status row per
-   file. File statuses and counts are read back from the small marker files,
-   so nothing is decompressed twice.
-4. Each request whose files were all readable is published as one object:
-   a gzip member with the header, then that request's parts, renamed into
-   place atomically. Failed requests publish nothing.
-
-Published objects go to ``<out_root>/<bucket>/<output name>``; the inventory
-itself is never changed, so no request ever reads another request's output.
+   file. File statuses and counts are aggregated from the small marker
+   parts, so nothing is decompressed twice.
+4. Each request whose files were all readable is published as one object by
+   an executor task: a gzip member with the header, then that request's
+   parts, renamed into place. Failed requests publish nothing. Outcomes are
+   written as a table and returned from it.
+
+Nothing per request is collected to the driver, and no object's bytes pass
+through it. Published objects go to ``<out_root>/<bucket>/<output name>``;
+the inventory itself is never changed, so no request ever reads another
+request's output.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -30,20 +34,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import codec
-from ..functions.text import WS, is_header_copy
+from ..functions.text import is_header_copy, strip_whitespace
 from ..operators.header import resolve_headers
 from ..operators.matching import match_files
 from ..session import fresh_dir
-from ..sinks.single_file import header_member, output_name, read_published
+from ..sinks.publish import publish_batches
+from ..sinks.single_file import OUTPUT_SUFFIX, normalize_path, read_published_under
 from ..sinks.store import Store
 from ..sources.objects import attach_content, decode_objects, live_files
-from .sizing import join_checked
+from .sizing import configure_joins, join_checked
 
 PUBLISHED = "published"
 NO_HEADER = "no_header"
 NO_MATCH = "no_match"
 BAD_FILE = "bad_file"
 
+OUTCOME_COLUMNS = [
+    "rid", "status", "output_name", "output_path", "header", "files_read", "header_copies", "body_lines",
+]
 OUTCOME_SCHEMA = (
     "rid BIGINT, status STRING, output_name STRING, output_path STRING, header STRING, "
     "files_read BIGINT, header_copies BIGINT, body_lines BIGINT"
@@ -58,11 +66,12 @@ class MergeRun:
     out_root: str
 
     def published_lines(self, spark: SparkSession) -> DataFrame:
-        """Every published object read back: ``rid, is_first, value, line_number``."""
-        done = [r for r in self.outcomes.collect() if r.status == PUBLISHED]
-        paths = spark.createDataFrame([(r.rid, r.output_path) for r in done], "rid BIGINT, path STRING")
-        lines = read_published(spark, [r.output_path for r in done])
-        return lines.join(F.broadcast(paths), "path").select("rid", "is_first", "value", "line_number")
+        """Every object this run published, read back: ``rid, is_first, value, line_number``."""
+        done = self.outcomes.where(F.col("status") == PUBLISHED).select(
+            "rid", normalize_path(F.col("output_path")).alias("path")
+        )
+        lines = read_published_under(spark, self.out_root)
+        return lines.join(done, "path").select("rid", "is_first", "value", "line_number")
 
 
 def object_path(out_root: str, bucket: str, name: str) -> str:
@@ -82,42 +91,45 @@ def merge_requests(
     killed at that point would; staging lives in a fresh folder per run, so a
     later run starts clean and the earlier staging is never read.
     """
+    configure_joins(spark)
+    run_dir = fresh_dir(spark, "merge")
+    stage = f"{run_dir}/parts"
     reqs = requests.select("rid", "bucket", "input_pattern", "output_prefix", "explicit_header").persist(
         StorageLevel.MEMORY_AND_DISK
     )
     files = live_files(objects).persist(StorageLevel.MEMORY_AND_DISK)
-    headers = resolve_headers(reqs, files, objects, "rid")
-    matched = match_files(reqs, files).select("rid", "bucket", "name", "generation", "size")
-    matched = matched.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = matched.groupBy("rid").agg(F.count("*").alias("n_files"))
-    facts = (
-        reqs.join(headers, "rid", "left")
-        .join(counts, "rid", "left")
-        .select("rid", "bucket", "output_prefix", "source", "header", F.coalesce("n_files", F.lit(0)).alias("n_files"))
-        .collect()
-    )
-    ready = [r for r in facts if r.source != "failed" and r.n_files > 0]
-    stats: dict[int, tuple[int, int, int, int]] = {}
-    stage = fresh_dir(spark, "merge")
-    staging = Store(spark, stage)
     try:
-        if ready:
-            keys = spark.createDataFrame(
-                [(r.rid, r.header.strip(WS)) for r in ready], "rid BIGINT, header_key STRING"
+        headers = resolve_headers(reqs, files, objects, "rid")
+        matched = match_files(reqs, files).select("rid", "bucket", "name", "generation", "size")
+        counts = matched.groupBy("rid").agg(F.count("*").alias("n_files"))
+        facts = (
+            reqs.join(headers, "rid", "left")
+            .join(counts, "rid", "left")
+            .select(
+                "rid", "bucket", "output_prefix", "source", "header",
+                F.coalesce("n_files", F.lit(0)).alias("n_files"),
             )
-            work = join_checked(matched, keys, ["rid"], "inner")
+        )
+        facts.write.parquet(f"{run_dir}/facts")
+        facts = spark.read.parquet(f"{run_dir}/facts")
+        ready = facts.where((F.col("source") != "failed") & (F.col("n_files") > 0)).select(
+            "rid", strip_whitespace("header").alias("header_key")
+        )
+        staged = ready.limit(1).count() > 0
+        if staged:
+            work = join_checked(matched, ready, ["rid"], "inner")
             work = attach_content(objects, work).select("rid", "name", "header_key", "content")
             _stage_lines(work, stage)
-            stats = _read_stats(spark, stage)
         if stop_before_publish:
             return MergeRun(spark.createDataFrame([], OUTCOME_SCHEMA), out_root)
-        rows = _publish(spark, stage, facts, stats, out_root)
+        stats = _read_stats(spark, stage) if staged else None
+        outcomes = _publish(spark, facts, stats, stage, out_root)
+        outcomes.write.parquet(f"{run_dir}/outcomes")
+        Store(spark, stage).delete_own(stage)
+        return MergeRun(spark.read.parquet(f"{run_dir}/outcomes"), out_root)
     finally:
-        if not stop_before_publish:
-            staging.delete_own(stage)
-        for df in (reqs, files, matched):
+        for df in (reqs, files):
             df.unpersist()
-    return MergeRun(spark.createDataFrame(rows, OUTCOME_SCHEMA), out_root)
 
 
 def _stage_lines(work: DataFrame, stage: str) -> None:
@@ -136,8 +148,8 @@ def _stage_lines(work: DataFrame, stage: str) -> None:
     out.write.partitionBy("rid", "kind").option("compression", "gzip").text(stage)
 
 
-def _read_stats(spark: SparkSession, stage: str) -> dict[int, tuple[int, int, int, int]]:
-    """Per request: (files, bad files, lines, header copies), from the marker parts."""
+def _read_stats(spark: SparkSession, stage: str) -> DataFrame:
+    """Per request: ``rid, files, bad, lines, copies``, from the marker parts."""
     staged = spark.read.option("basePath", stage).text(stage)
     staged = staged.withColumn("rid", F.col("rid").cast("bigint"))
     meta = staged.where(F.col("kind") == "meta").select(
@@ -151,36 +163,44 @@ def _read_stats(spark: SparkSession, stage: str) -> dict[int, tuple[int, int, in
         F.sum(F.when(F.col("lines") == "", None).otherwise(F.col("lines")).cast("bigint")).alias("lines"),
     )
     copies = staged.where(F.col("kind") == "copy").groupBy("rid").agg(F.count("*").alias("copies"))
-    joined = per_file.join(copies, "rid", "left").collect()
-    return {r.rid: (r.files, r.bad, r.lines or 0, r.copies or 0) for r in joined}
-
-
-def _publish(spark, stage, facts, stats, out_root):
-    rows = []
-    jobs = []
-    for r in facts:
-        if r.source == "failed":
-            rows.append((r.rid, NO_HEADER, None, None, None, None, None, None))
-        elif r.n_files == 0:
-            rows.append((r.rid, NO_MATCH, None, None, None, None, None, None))
-        else:
-            files, bad, lines, copies = stats.get(r.rid, (r.n_files, 0, 0, 0))
-            if bad:
-                rows.append((r.rid, BAD_FILE, None, None, None, None, None, None))
-            else:
-                name = output_name(r.output_prefix)
-                path = object_path(out_root, r.bucket, name)
-                jobs.append((r, name, path, files, copies, lines - copies))
-    if jobs:
-        store = Store(spark, out_root)
-        staging = Store(spark, stage)
-
-        def one(job):
-            r, name, path, files, copies, body = job
-            parts = staging.files(f"{stage}/rid={r.rid}/kind=body")
-            store.concat(header_member(r.header), parts, path)
-            return (r.rid, PUBLISHED, name, path, r.header, files, copies, body)
-
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            rows.extend(pool.map(one, jobs))
-    return rows
+    return per_file.join(copies, "rid", "left")
+
+
+def _publish(spark: SparkSession, facts: DataFrame, stats: DataFrame | None, stage: str, out_root: str) -> DataFrame:
+    """Outcome of every request; publishes the clean ones from executor tasks."""
+    if stats is None:
+        stats = spark.createDataFrame([], "rid BIGINT, files BIGINT, bad BIGINT, lines BIGINT, copies BIGINT")
+    o = facts.join(stats, "rid", "left")
+    status = (
+        F.when(F.col("source") == "failed", F.lit(NO_HEADER))
+        .when(F.col("n_files") == 0, F.lit(NO_MATCH))
+        .when(F.coalesce("bad", F.lit(0)) > 0, F.lit(BAD_FILE))
+        .otherwise(F.lit(PUBLISHED))
+    )
+    name = F.concat("output_prefix", F.lit(OUTPUT_SUFFIX))
+    target = F.concat(F.lit(out_root.rstrip("/") + "/"), "bucket", F.lit("/"), name)
+    o = o.select(
+        "rid", status.alias("status"), "header", name.alias("name"), target.alias("target"),
+        "files", F.coalesce("copies", F.lit(0)).alias("copies"), F.coalesce("lines", F.lit(0)).alias("lines"),
+    )
+    todo = o.where(F.col("status") == PUBLISHED).select(
+        "rid",
+        "header",
+        F.concat(F.lit(stage + "/rid="), F.col("rid").cast("string"), F.lit("/kind=body")).alias("parts_dir"),
+        "target",
+    )
+    # One publish per row; an explicit partition count keeps AQE from folding them into one task.
+    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    done = todo.repartition(width, "rid").mapInPandas(publish_batches, "rid BIGINT, target STRING, bytes BIGINT")
+    done = done.select("rid", F.lit(True).alias("written"))
+    published = F.col("status") == PUBLISHED
+    return o.join(done, "rid", "left").select(
+        "rid",
+        F.when(published & F.col("written").isNull(), F.lit("publish_failed")).otherwise(F.col("status")).alias("status"),
+        F.when(published, F.col("name")).alias("output_name"),
+        F.when(published, F.col("target")).alias("output_path"),
+        F.when(published, F.col("header")).alias("header"),
+        F.when(published, F.col("files")).alias("files_read"),
+        F.when(published, F.col("copies")).alias("header_copies"),
+        F.when(published, F.col("lines") - F.col("copies")).alias("body_lines"),
+    )

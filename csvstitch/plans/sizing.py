@@ -1,28 +1,36 @@
-"""Join helpers that broadcast only what has been measured to be small."""
+"""Joins whose strategy is chosen from measured sizes, not guesses."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-# Rows a side may hold to be broadcast. Sides here are metadata rows of a few
-# hundred bytes, so this keeps a broadcast well under 100 MB.
-BROADCAST_MAX_ROWS = 200_000
+# Largest measured side, in bytes, that adaptive execution may broadcast.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def join_checked(big: DataFrame, small: DataFrame, on: Sequence[str] | object, how: str = "inner") -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only if it is small.
+def configure_joins(spark: SparkSession) -> None:
+    """Let adaptive execution pick broadcast joins from runtime sizes.
 
-    The row count of ``small`` is measured (one cheap action over metadata);
-    above :data:`BROADCAST_MAX_ROWS` the join stays a shuffle join, which AQE
-    may still re-plan and split for skew.
+    With AQE on, each join first runs as a shuffle join plan; once the
+    shuffle of a side has been written, Spark knows its real size and turns
+    the join into a broadcast join only if that side is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``. Larger sides stay
+    sort-merge joins, which AQE may also split for skewed keys.
     """
-    if _count_at_most(small, BROADCAST_MAX_ROWS):
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    if spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) in (None, ""):
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(BROADCAST_MAX_BYTES))
+
 
+def join_checked(big: DataFrame, small: DataFrame, on: Sequence[str] | object, how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small``; broadcast ``small`` only once its size is measured.
 
-def _count_at_most(df: DataFrame, limit: int) -> bool:
-    return df.limit(limit + 1).count() <= limit
+    No hint is given: the size check happens at runtime in adaptive
+    execution (see :func:`configure_joins`), so no extra action evaluates
+    ``small`` ahead of the join and nothing unmeasured is broadcast.
+    """
+    configure_joins(big.sparkSession)
+    return big.join(small, on, how)

@@ -1,9 +1,10 @@
 """Publish lines as one named gzip CSV object with the header on top.
 
-Default: every task compresses its own part in parallel, then the parts are
-joined byte for byte behind a gzip member holding the header. A gzip file
-may consist of several members (RFC 1952), which every complete gzip decoder
-reads as one text, so nothing is decompressed, shuffled or collected.
+Default: every task compresses its own part in parallel, then one executor
+task joins the parts byte for byte behind a gzip member holding the header
+(:mod:`csvstitch.sinks.publish`). A gzip file may consist of several members
+(RFC 1952), which every complete gzip decoder reads as one text, so nothing
+is decompressed, shuffled or collected.
 
 ``single_member=True`` serves readers that stop after the first member: the
 header row and the body are shuffled to one task, which writes one member.
@@ -11,13 +12,12 @@ header row and the body are shuffled to one task, which writes one member.
 
 from __future__ import annotations
 
-import gzip
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.objects import decode_objects
+from .publish import publish_batches
 from .store import Store
 
 OUTPUT_SUFFIX = "-00000-of-00001.csv.gz"
@@ -28,11 +28,6 @@ def output_name(output_prefix: str) -> str:
     return output_prefix + OUTPUT_SUFFIX
 
 
-def header_member(header: str) -> bytes:
-    """A gzip member holding just the header line."""
-    return gzip.compress((header + "\n").encode("utf-8"), mtime=0)
-
-
 def write_single_csv_gz(
     lines: DataFrame,
     output_prefix: str,
@@ -49,7 +44,6 @@ def write_single_csv_gz(
     spark = lines.sparkSession
     target = output_name(output_prefix)
     stage = fresh_dir(spark, "stage")
-    out = Store(spark, target)
     staging = Store(spark, stage)
     body = lines.select(F.coalesce(F.col(column), F.lit("")).alias("value"))
     try:
@@ -60,18 +54,35 @@ def write_single_csv_gz(
             rows.repartition(1).sortWithinPartitions("rank").select("value").write.option(
                 "compression", "gzip"
             ).text(stage)
-            parts = staging.files(stage)
-            if len(parts) != 1:
-                raise OSError(f"expected one part, found {len(parts)}")
-            out.concat(b"", parts, target)
+            if len(staging.files(stage)) != 1:
+                raise OSError(f"expected one part in {stage}")
+            _publish_one(spark, None, stage, target)
         else:
             body.write.option("compression", "gzip").text(stage)
-            out.concat(header_member(header), staging.files(stage), target)
+            _publish_one(spark, header, stage, target)
     finally:
         staging.delete_own(stage)
     return target
 
 
+def _publish_one(spark: SparkSession, header: str | None, parts_dir: str, target: str) -> None:
+    job = spark.createDataFrame([(0, header, parts_dir, target)], "rid BIGINT, header STRING, parts_dir STRING, target STRING")
+    job.mapInPandas(publish_batches, "rid BIGINT, target STRING, bytes BIGINT").collect()
+
+
+def normalize_path(col):
+    """Spark file paths without a ``file:`` scheme, to compare with plain local paths."""
+    return F.regexp_replace(col, "^file:(//)?", "")
+
+
+def read_published_under(spark: SparkSession, root: str) -> DataFrame:
+    """Every object below ``root``, read back in full: ``path, line_number, value, is_first``."""
+    if not Store(spark, root).exists(root):
+        return spark.createDataFrame([], "path STRING, line_number BIGINT, value STRING, is_first BOOLEAN")
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(_escape_glob(root))
+    return _decode_published(raw)
+
+
 def read_published(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read objects back in full: ``path, line_number, value, is_first``.
 
@@ -81,7 +92,11 @@ def read_published(spark: SparkSession, paths: list[str]) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], "path STRING, line_number BIGINT, value STRING, is_first BOOLEAN")
     raw = spark.read.format("binaryFile").load([_escape_glob(p) for p in paths])
-    objs = raw.select(F.regexp_replace("path", "^file:(//)?", "").alias("path"), "content")
+    return _decode_published(raw)
+
+
+def _decode_published(raw: DataFrame) -> DataFrame:
+    objs = raw.select(normalize_path(F.col("path")).alias("path"), "content")
     lines = decode_objects(objs, ["path"], lines=True, strict=True)
     return lines.where(F.col("line_number") > 0).select(
         "path", "line_number", "value", (F.col("line_number") == 1).alias("is_first")

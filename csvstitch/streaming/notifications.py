@@ -176,15 +176,15 @@ def run_merge_stream(spark: SparkSession, tables_dir: str, out_root: str, work:
         )
 
     _run(read_event_stream(spark, tables_dir).writeStream.foreachBatch(on_batch), f"{work}/checkpoint")
+    from ..sinks.single_file import normalize_path, read_published_under
     from ..sinks.store import Store
 
     if not Store(spark, outcome_root).exists(outcome_root):
         return spark.createDataFrame([], "request_id BIGINT, is_first BOOLEAN, value STRING")
     outcomes = spark.read.parquet(outcome_root)
     last = outcomes.groupBy("rid").agg(F.max(F.struct("batch", "status", "output_path")).alias("o"))
-    done = last.where(F.col("o.status") == PUBLISHED).select("rid", F.col("o.output_path").alias("path")).collect()
-    from ..sinks.single_file import read_published
-
-    lines = read_published(spark, [r.path for r in done])
-    paths = spark.createDataFrame([(r.rid, r.path) for r in done], "rid BIGINT, path STRING")
-    return lines.join(F.broadcast(paths), "path").select(F.col("rid").alias("request_id"), "is_first", "value")
+    done = last.where(F.col("o.status") == PUBLISHED).select(
+        "rid", normalize_path(F.col("o.output_path")).alias("path")
+    )
+    lines = read_published_under(spark, out_root)
+    return lines.join(done, "path").select(F.col("rid").alias("request_id"), "is_first", "value")
