@@ -112,7 +112,7 @@ def _fallback_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
             contents = []
             for p in batch.column("path").to_pylist():
                 fs, inner = pafs.FileSystem.from_uri(p if "://" in p else "file://" + p)
-                with fs.open_input_stream(inner) as f:
+                with fs.open_input_stream(inner, compression=None) as f:
                     contents.append(f.readall())
             yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(contents, pa.binary())], ["path", "content"])
 
