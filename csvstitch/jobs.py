@@ -21,7 +21,7 @@ from .plans import folders
 from .plans.batch import PUBLISHED, merge_requests
 from .plans.sizing import join_checked
 from .session import fresh_dir
-from .sinks.single_file import normalize_path
+from .sinks.single_file import OUTPUT_SUFFIX, normalize_path
 from .sinks.store import Store
 from .sources.objects import (
     attach_content,
@@ -107,6 +107,45 @@ def output_inside_input_check(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def output_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Effective requests of one bucket that publish the same output name.
+
+    Each such group overwrites one object, so only the request that publishes
+    last survives. One row per request in a group of two or more:
+    ``bucket, output_name, request_id, requests`` (the group's size).
+    """
+    reqs = _requests(spark, tables_dir)
+    named = reqs.select("bucket", F.concat("output_prefix", F.lit(OUTPUT_SUFFIX)).alias("output_name"), "request_id")
+    groups = named.groupBy("bucket", "output_name").agg(F.count("*").alias("requests")).where(F.col("requests") > 1)
+    return named.join(groups, ["bucket", "output_name"]).select("bucket", "output_name", "request_id", "requests")
+
+
+def shard_size_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per effective request with matched files: how much of its input the largest shard holds.
+
+    A gzip shard is read by one task, so a request whose largest shard holds
+    most of its bytes merges at the speed of that one task, however many
+    executors run. Returns ``request_id, files, total_bytes, largest_name,
+    largest_bytes, largest_share``.
+    """
+    files = live_files(read_table(spark, tables_dir, "objects"))
+    m = match_files(_requests(spark, tables_dir), files)
+    per = m.groupBy("request_id").agg(
+        F.count("*").alias("files"),
+        F.sum("size").alias("total_bytes"),
+        F.max(F.struct("size", "name")).alias("top"),
+    )
+    share = F.when(F.col("total_bytes") > 0, F.col("top.size") / F.col("total_bytes"))
+    return per.select(
+        "request_id",
+        "files",
+        "total_bytes",
+        F.col("top.name").alias("largest_name"),
+        F.col("top.size").alias("largest_bytes"),
+        share.cast("double").alias("largest_share"),
+    )
+
+
 # ---------------------------------------------------------------- headers
 
 
@@ -297,7 +336,7 @@ def odd_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = live_files(objects).where(F.col("size") > 0)
     dec = decode_objects(attach_content(objects, files.select("bucket", "name", "generation")), ["bucket", "name"])
     lines = dec.where(F.col("line_number") > 0)
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    quotes = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).cast("bigint")
     return lines.select("bucket", "name", "line_number", quotes.alias("quotes")).where(F.col("quotes") % 2 == 1)
 
 

@@ -140,3 +140,25 @@ def test_batch_job_reports_one_row_per_job_name(spark, tables):
     names = [r.job_name for r in out.select("job_name").collect()]
     assert len(names) == len(set(names))
     assert out.where(F.col("status").isNull()).count() == 0
+
+
+def test_output_name_collisions_match_rules(spark, tables):
+    got = sorted((r.bucket, r.output_name, r.request_id, r.requests) for r in jobs.output_name_collisions(spark, tables).collect())
+    groups = {}
+    for j in brute.effective(_rows(f"{tables}/merge_jobs.parquet")).values():
+        groups.setdefault((j["bucket"], j["output_prefix"] + "-00000-of-00001.csv.gz"), []).append(j["request_id"])
+    want = sorted((b, n, rid, len(ids)) for (b, n), ids in groups.items() if len(ids) > 1 for rid in ids)
+    assert got == want
+
+
+def test_shard_size_skew_match_rules(spark, tables):
+    got = {r.request_id: r for r in jobs.shard_size_skew(spark, tables).collect()}
+    files = brute.files_of(_rows(f"{tables}/objects.parquet"))
+    for j in brute.effective(_rows(f"{tables}/merge_jobs.parquet")).values():
+        sizes = {n: o["size"] for (b, n), o in files.items() if b == j["bucket"] and brute.glob_match(j["input_pattern"], n)}
+        if not sizes:
+            assert j["request_id"] not in got
+            continue
+        r = got[j["request_id"]]
+        assert (r.files, r.total_bytes, r.largest_bytes) == (len(sizes), sum(sizes.values()), max(sizes.values()))
+        assert sizes[r.largest_name] == r.largest_bytes
