@@ -49,11 +49,44 @@ def _out_root(spark: SparkSession, out_root: str | None) -> str:
 # ---------------------------------------------------------------- listings
 
 
+# Live objects in SQL: per (bucket, name) the highest generation, repeated rows once.
+LIVE_OBJECTS_SQL = """
+SELECT DISTINCT bucket, name, generation, size, created_at, name LIKE '%/' AS is_placeholder
+FROM (
+  SELECT bucket, name, generation, size, created_at,
+         max(generation) OVER (PARTITION BY bucket, name) AS top
+  FROM objects
+) AS o
+WHERE generation = top
+"""
+
+
 def live_object_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current object per (bucket, name), placeholders flagged."""
     return live_objects(read_table(spark, tables_dir, "objects"))
 
 
+# Effective requests in SQL: latest submission per job name, ties to the larger request id.
+EFFECTIVE_REQUESTS_SQL = """
+WITH j AS (
+  SELECT DISTINCT job_name, request_id, bucket, input_pattern, output_prefix, explicit_header, submitted_at
+  FROM merge_jobs
+),
+stats AS (
+  SELECT job_name, count(DISTINCT request_id) AS submissions, min(submitted_at) AS first_submitted_at
+  FROM j GROUP BY job_name
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY job_name ORDER BY submitted_at DESC, request_id DESC) AS rn
+  FROM j
+)
+SELECT r.job_name, r.request_id, r.bucket, r.input_pattern, r.output_prefix, r.explicit_header,
+       r.submitted_at, s.submissions, s.first_submitted_at
+FROM ranked AS r JOIN stats AS s ON r.job_name = s.job_name
+WHERE r.rn = 1
+"""
+
+
 def effective_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One effective request per job name, with submission counts."""
     eff = effective_requests(read_table(spark, tables_dir, "merge_jobs"))
@@ -107,6 +140,26 @@ def output_inside_input_check(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+# Effective requests sharing one output name in one bucket, in SQL.
+OUTPUT_NAME_COLLISIONS_SQL = """
+WITH j AS (
+  SELECT DISTINCT job_name, request_id, bucket, output_prefix, submitted_at FROM merge_jobs
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY job_name ORDER BY submitted_at DESC, request_id DESC) AS rn
+  FROM j
+),
+named AS (
+  SELECT bucket, output_prefix || '-00000-of-00001.csv.gz' AS output_name, request_id FROM ranked WHERE rn = 1
+),
+groups AS (
+  SELECT bucket, output_name, count(*) AS requests FROM named GROUP BY bucket, output_name HAVING count(*) > 1
+)
+SELECT n.bucket, n.output_name, n.request_id, g.requests
+FROM named AS n JOIN groups AS g ON n.bucket = g.bucket AND n.output_name = g.output_name
+"""
+
+
 def output_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Effective requests of one bucket that publish the same output name.
 
@@ -461,6 +514,75 @@ def merge_monthly_rollup(spark: SparkSession, tables_dir: str, out_root: str | N
 # ---------------------------------------------------------------- notifications
 
 
+# Late notifications per bucket and UTC day in SQL, for a lateness of one hour.
+LATE_EVENTS_SQL = """
+WITH e AS (
+  SELECT DISTINCT event_id, bucket,
+         epoch_us(event_time) AS t_us, epoch_us(publish_time) - epoch_us(event_time) AS delay_us
+  FROM object_events
+)
+SELECT bucket, DATE '1970-01-01' + CAST(floor(t_us / 86400000000) AS INTEGER) AS day,
+       count(*) AS events,
+       count(*) FILTER (WHERE delay_us > 3600000000) AS late_events,
+       CAST(floor(max(delay_us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM e
+GROUP BY bucket, DATE '1970-01-01' + CAST(floor(t_us / 86400000000) AS INTEGER)
+"""
+
+# Each notification once, in SQL: rows equal in event_id are copies.
+DISTINCT_EVENTS_SQL = """
+SELECT DISTINCT event_id, bucket, name, generation, event_type, size, event_time, publish_time
+FROM object_events
+"""
+
+# The listing notifications imply, in SQL: newest finalize per name unless a delete names it.
+EVENT_LISTING_SQL = """
+WITH fin AS (
+  SELECT DISTINCT bucket, name, generation, size, event_time FROM object_events
+  WHERE event_type = 'OBJECT_FINALIZE'
+),
+top AS (
+  SELECT *, row_number() OVER (PARTITION BY bucket, name ORDER BY generation DESC, size DESC, event_time DESC) AS rn
+  FROM fin
+),
+del AS (
+  SELECT DISTINCT bucket, name, generation FROM object_events WHERE event_type = 'OBJECT_DELETE'
+)
+SELECT t.bucket, t.name, t.generation, t.size, t.event_time
+FROM top AS t
+WHERE t.rn = 1
+  AND NOT EXISTS (SELECT 1 FROM del AS d WHERE d.bucket = t.bucket AND d.name = t.name AND d.generation = t.generation)
+"""
+
+# Keys where the notification listing and the live inventory disagree, in SQL.
+EVENT_INVENTORY_DIFF_SQL = """
+WITH fin AS (
+  SELECT DISTINCT bucket, name, generation, size, event_time FROM object_events
+  WHERE event_type = 'OBJECT_FINALIZE'
+),
+top AS (
+  SELECT *, row_number() OVER (PARTITION BY bucket, name ORDER BY generation DESC, size DESC, event_time DESC) AS rn
+  FROM fin
+),
+del AS (
+  SELECT DISTINCT bucket, name, generation FROM object_events WHERE event_type = 'OBJECT_DELETE'
+),
+e AS (
+  SELECT t.bucket, t.name, t.generation FROM top AS t
+  WHERE t.rn = 1
+    AND NOT EXISTS (SELECT 1 FROM del AS d WHERE d.bucket = t.bucket AND d.name = t.name AND d.generation = t.generation)
+),
+l AS (SELECT bucket, name, max(generation) AS generation FROM objects GROUP BY bucket, name)
+SELECT coalesce(l.bucket, e.bucket) AS bucket, coalesce(l.name, e.name) AS name,
+       l.generation AS inventory_generation, e.generation AS event_generation,
+       CASE WHEN e.generation IS NULL THEN 'missing_event'
+            WHEN l.generation IS NULL THEN 'missing_object'
+            ELSE 'generation_mismatch' END AS issue
+FROM l FULL OUTER JOIN e ON l.bucket = e.bucket AND l.name = e.name
+WHERE e.generation IS NULL OR l.generation IS NULL OR e.generation <> l.generation
+"""
+
+
 def late_event_report(spark: SparkSession, tables_dir: str, lateness_seconds: int = 3600) -> DataFrame:
     """Per bucket and UTC day: distinct events, late ones and the largest delay."""
     return notifications.late_events(read_table(spark, tables_dir, "object_events"), lateness_seconds)
