@@ -132,38 +132,48 @@ def merge_requests(
             df.unpersist()
 
 
+META = "meta"
+
+
 def _stage_lines(work: DataFrame, stage: str) -> None:
+    """Decode once; write body lines under ``part=<rid>`` and markers under ``part=meta``.
+
+    Markers are one ``rid, status, lines`` row per file and one ``rid, copy``
+    row per header copy. They share one partition, so each task writes one
+    marker file instead of two per request it holds.
+    """
     decoded = decode_objects(work, ["rid", "name", "header_key"], lines=True)
     is_summary = F.col("line_number") == 0
     copy = is_header_copy("value", F.col("header_key"))
-    kind = F.when(is_summary, F.lit("meta")).when(copy, F.lit("copy")).otherwise(F.lit("body"))
+    rid = F.col("rid").cast("string")
+    part = F.when(is_summary | copy, F.lit(META)).otherwise(rid)
     text = (
-        F.when(is_summary, F.concat_ws("\t", "status", F.coalesce(F.col("lines").cast("string"), F.lit(""))))
-        .when(copy, F.lit(""))
+        F.when(is_summary, F.concat_ws("\t", rid, "status", F.coalesce(F.col("lines").cast("string"), F.lit(""))))
+        .when(copy, F.concat_ws("\t", rid, F.lit("copy")))
         .otherwise(F.col("value"))
     )
-    out = decoded.select("rid", kind.alias("kind"), "name", "line_number", text.alias("value"))
+    out = decoded.select(part.alias("part"), "name", "line_number", text.alias("value"))
     # Keep each file's lines together and in order inside every part.
-    out = out.sortWithinPartitions("rid", "kind", "name", "line_number").select("rid", "kind", "value")
-    out.write.partitionBy("rid", "kind").option("compression", "gzip").text(stage)
+    out = out.sortWithinPartitions("part", "name", "line_number").select("part", "value")
+    out.write.partitionBy("part").option("compression", "gzip").text(stage)
 
 
 def _read_stats(spark: SparkSession, stage: str) -> DataFrame:
-    """Per request: ``rid, files, bad, lines, copies``, from the marker parts."""
-    staged = spark.read.option("basePath", stage).text(stage)
-    staged = staged.withColumn("rid", F.col("rid").cast("bigint"))
-    meta = staged.where(F.col("kind") == "meta").select(
-        "rid",
-        F.split("value", "\t").getItem(0).alias("status"),
-        F.split("value", "\t").getItem(1).alias("lines"),
+    """Per request: ``rid, files, bad, lines, copies``, from the marker part."""
+    fields = F.split(F.col("value"), "\t")
+    marks = spark.read.text(f"{stage}/part={META}").select(
+        F.get(fields, 0).cast("bigint").alias("rid"),
+        F.get(fields, 1).alias("status"),
+        F.get(fields, 2).alias("lines"),
     )
-    per_file = meta.groupBy("rid").agg(
-        F.count("*").alias("files"),
-        F.count_if(~F.col("status").isin(*codec.READABLE)).alias("bad"),
-        F.sum(F.when(F.col("lines") == "", None).otherwise(F.col("lines")).cast("bigint")).alias("lines"),
+    is_copy = F.col("status") == "copy"
+    is_file = ~is_copy
+    return marks.groupBy("rid").agg(
+        F.count_if(is_file).alias("files"),
+        F.count_if(is_file & ~F.col("status").isin(*codec.READABLE)).alias("bad"),
+        F.sum(F.when(is_file & (F.col("lines") != ""), F.col("lines").cast("bigint"))).alias("lines"),
+        F.count_if(is_copy).alias("copies"),
     )
-    copies = staged.where(F.col("kind") == "copy").groupBy("rid").agg(F.count("*").alias("copies"))
-    return per_file.join(copies, "rid", "left")
 
 
 def _publish(spark: SparkSession, facts: DataFrame, stats: DataFrame | None, stage: str, out_root: str) -> DataFrame:
@@ -186,7 +196,7 @@ def _publish(spark: SparkSession, facts: DataFrame, stats: DataFrame | None, sta
     todo = o.where(F.col("status") == PUBLISHED).select(
         "rid",
         "header",
-        F.concat(F.lit(stage + "/rid="), F.col("rid").cast("string"), F.lit("/kind=body")).alias("parts_dir"),
+        F.concat(F.lit(stage + "/part="), F.col("rid").cast("string")).alias("parts_dir"),
         "target",
     )
     # One publish per row; an explicit partition count keeps AQE from folding them into one task.
