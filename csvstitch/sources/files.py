@@ -117,8 +117,11 @@ def _fallback_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(contents, pa.binary())], ["path", "content"])
 
     raw = listing.mapInArrow(read, "path STRING, content BINARY")
-    lines = decode_objects(raw, ["path"], lines=True, strict=True)
-    return lines.where(F.col("line_number") > 0).select("path", "value")
+    lines = decode_objects(raw, ["path"], lines=True, strict=True).where(F.col("line_number") > 0)
+    # Spark's line reader drops a byte-order mark at the start of a file; do the same here.
+    first_bom = (F.col("line_number") == 1) & F.col("value").startswith("\ufeff")
+    value = F.when(first_bom, F.substr("value", F.lit(2))).otherwise(F.col("value"))
+    return lines.select("path", value.alias("value"))
 
 
 def read_first_bytes(spark: SparkSession, path: str, limit: int) -> tuple[bytes, int]:
