@@ -74,10 +74,6 @@ class MergeRun:
         return lines.join(done, "path").select("rid", "is_first", "value", "line_number")
 
 
-def object_path(out_root: str, bucket: str, name: str) -> str:
-    return f"{out_root.rstrip('/')}/{bucket}/{name}"
-
-
 def merge_requests(
     spark: SparkSession,
     requests: DataFrame,

@@ -1,13 +1,13 @@
-"""File-system access for publishing, through Hadoop's FileSystem API.
+"""Driver-side file-system access through Hadoop's FileSystem API.
 
-Byte copies run inside the JVM (no Python loop over data) and work on any
-file system Spark is configured for.
+Listing folders, reading a few leading bytes and removing a run's own
+staging folders; works on any file system Spark is configured for. Object
+bytes are copied by executor tasks (:mod:`csvstitch.sinks.publish`), never
+here.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -49,58 +49,6 @@ class Store:
             out.append((st.getPath().toUri().getPath(), int(st.getLen())))
         return out
 
-    def concat(self, head: bytes, parts: list[str], target: str) -> None:
-        """Write ``head`` followed by the bytes of ``parts`` to ``target`` atomically.
-
-        The bytes go to a hidden sibling first, which is then renamed over the
-        target, so readers see either the old complete object or the new one.
-        """
-        tgt = self._path(target)
-        tmp = self._path(f"{tgt.getParent().toString()}/.{tgt.getName()}.{uuid.uuid4().hex}.inprogress")
-        ioutils = self._jvm.org.apache.hadoop.io.IOUtils
-        self.fs.mkdirs(tgt.getParent())
-        try:
-            out = self.fs.create(tmp, True)
-            try:
-                out.write(bytearray(head))
-                for part in parts:
-                    src = self.fs.open(self._path(part))
-                    try:
-                        ioutils.copyBytes(src, out, 1 << 20, False)
-                    finally:
-                        src.close()
-            finally:
-                out.close()
-            self.replace(tmp, tgt)
-        finally:
-            if self.fs.exists(tmp):
-                self.fs.delete(tmp, False)
-
-    def replace(self, src, dst) -> None:
-        """Rename ``src`` over ``dst``, replacing it in one step where the file system can."""
-        fs_pkg = self._jvm.org.apache.hadoop.fs
-        try:
-            fc = fs_pkg.FileContext.getFileContext(self.fs.getUri(), self._conf)
-            opts = self._gateway.new_array(fs_pkg.Options.Rename, 1)
-            opts[0] = fs_pkg.Options.Rename.OVERWRITE
-            fc.rename(src, dst, opts)
-            return
-        except Exception:
-            pass
-        parent = dst.getParent()
-        if not self.fs.exists(parent):
-            self.fs.mkdirs(parent)
-        if self.fs.exists(dst):
-            self.fs.delete(dst, False)
-        if not self.fs.rename(src, dst):
-            raise OSError(f"could not publish {dst.toString()}")
-
-    def move(self, src: str, dst: str) -> None:
-        self.replace(self._path(src), self._path(dst))
-
-    def mkdirs(self, p: str) -> None:
-        self.fs.mkdirs(self._path(p))
-
     def delete_own(self, p: str) -> None:
         """Remove a folder this process created in the same run."""
         path = self._path(p)
