@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from .functions import codec
 from .functions.text import WS, is_header_copy, strip_whitespace
@@ -199,6 +200,29 @@ def shard_size_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def shared_input_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per effective request: how many of its matched files other effective requests also read.
+
+    Two requests that read one file both publish its lines, so whoever reads
+    both outputs sees those lines twice. Listing the request pairs would grow
+    with the square of a popular file's readers; instead each matched file
+    carries its reader count (one shuffle on the file), and each request is
+    summarised from that. Returns ``request_id, files, shared_files,
+    shared_bytes, max_readers`` for requests with at least one shared file.
+    """
+    files = live_files(read_table(spark, tables_dir, "objects"))
+    m = match_files(_requests(spark, tables_dir), files).select("request_id", "bucket", "name", "size")
+    readers = m.withColumn("readers", F.count("*").over(Window.partitionBy("bucket", "name")))
+    shared = F.col("readers") > 1
+    per = readers.groupBy("request_id").agg(
+        F.count("*").alias("files"),
+        F.count_if(shared).alias("shared_files"),
+        F.coalesce(F.sum(F.when(shared, F.col("size"))), F.lit(0)).cast("bigint").alias("shared_bytes"),
+        F.max("readers").alias("max_readers"),
+    )
+    return per.where(F.col("shared_files") > 0)
+
+
 # ---------------------------------------------------------------- headers
 
 

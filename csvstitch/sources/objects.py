@@ -34,21 +34,19 @@ def live_objects(objects: DataFrame) -> DataFrame:
 
     One aggregation with map-side partial aggregation, so a name with very many
     generations (a rolling snapshot) does not overload one task. Repeated rows
-    count once because they carry the same generation.
+    count once because they carry the same generation. Every aggregate keeps a
+    fixed-width buffer (``max``, ``max_by``), so Spark plans a hash aggregate
+    rather than sorting the listing.
     """
-    latest = F.max(F.struct("generation", "size", "created_at")).alias("v")
     return (
         objects.select("bucket", "name", "generation", "size", "created_at")
         .groupBy("bucket", "name")
-        .agg(latest)
-        .select(
-            "bucket",
-            "name",
-            F.col("v.generation").alias("generation"),
-            F.col("v.size").alias("size"),
-            F.col("v.created_at").alias("created_at"),
-            F.col("name").endswith("/").alias("is_placeholder"),
+        .agg(
+            F.max("generation").alias("generation"),
+            F.max_by("size", "generation").alias("size"),
+            F.max_by("created_at", "generation").alias("created_at"),
         )
+        .withColumn("is_placeholder", F.col("name").endswith("/"))
     )
 
 

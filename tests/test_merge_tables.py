@@ -162,3 +162,20 @@ def test_shard_size_skew_match_rules(spark, tables):
         r = got[j["request_id"]]
         assert (r.files, r.total_bytes, r.largest_bytes) == (len(sizes), sum(sizes.values()), max(sizes.values()))
         assert sizes[r.largest_name] == r.largest_bytes
+
+
+def test_shared_input_files_match_rules(spark, tables):
+    got = {r.request_id: (r.files, r.shared_files, r.shared_bytes, r.max_readers) for r in jobs.shared_input_files(spark, tables).collect()}
+    files = brute.files_of(_rows(f"{tables}/objects.parquet"))
+    reqs = list(brute.effective(_rows(f"{tables}/merge_jobs.parquet")).values())
+    reads = {
+        j["request_id"]: {(b, n) for (b, n) in files if b == j["bucket"] and brute.glob_match(j["input_pattern"], n)}
+        for j in reqs
+    }
+    readers = Counter(f for fs in reads.values() for f in fs)
+    want = {}
+    for rid, fs in reads.items():
+        shared = [f for f in fs if readers[f] > 1]
+        if shared:
+            want[rid] = (len(fs), len(shared), sum(files[f]["size"] for f in shared), max(readers[f] for f in fs))
+    assert got == want
