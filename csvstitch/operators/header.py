@@ -29,12 +29,15 @@ def discover_headers(requests: DataFrame, files: DataFrame, objects: DataFrame,
     """Discovered header per request: ``key, candidate_name, header, failure``.
 
     Only the first candidate is opened, and only its stored bytes up to the
-    probe limit are decoded. Requests without a candidate get
+    probe limit are shuffled and decoded; whether the probe was cut short is
+    judged from the object's full stored length. Requests without a candidate get
     ``failure = 'no_candidate'``.
     """
     firsts = first_candidates(requests, files, key)
-    opened = attach_content(objects, firsts)
-    found = opened.select(key, F.col("name").alias("candidate_name"), header_from_content("content", "size").alias("h"))
+    # Discovery reads no further than the probe limit, so only that prefix of each candidate leaves its scan.
+    opened = attach_content(objects, firsts, prefix_bytes=codec.HEADER_PROBE_BYTES)
+    probe = header_from_content("content", "stored_bytes").alias("h")
+    found = opened.select(key, F.col("name").alias("candidate_name"), probe)
     found = found.select(key, "candidate_name", "h.header", "h.failure")
     ids = requests.select(key).distinct()
     return ids.join(found, key, "left").select(

@@ -55,15 +55,27 @@ def live_files(objects: DataFrame) -> DataFrame:
     return live_objects(objects).where(~F.col("is_placeholder")).drop("is_placeholder")
 
 
-def attach_content(objects: DataFrame, wanted: DataFrame) -> DataFrame:
+def attach_content(objects: DataFrame, wanted: DataFrame, prefix_bytes: int | None = None) -> DataFrame:
     """Join the stored bytes to ``wanted`` rows, which hold at least ``KEY``.
 
     The inventory is first semi-joined to the distinct wanted keys (broadcast
     when their count is small enough, shuffled otherwise) and de-duplicated,
     so repeated inventory rows do not double an object's lines.
+
+    With ``prefix_bytes``, ``content`` holds only that many leading stored
+    bytes and ``stored_bytes`` the full stored length. The cut happens right
+    after the scan, so readers that need only an object's start (header
+    discovery) shuffle a bounded prefix per object instead of the object.
     """
     keys = wanted.select(*KEY).distinct()
-    content = objects.select(*KEY, "content")
+    if prefix_bytes is None:
+        content = objects.select(*KEY, "content")
+    else:
+        content = objects.select(
+            *KEY,
+            F.substring("content", 1, prefix_bytes).alias("content"),
+            F.octet_length("content").cast("bigint").alias("stored_bytes"),
+        )
     picked = join_checked(content, keys, KEY, "left_semi").dropDuplicates(KEY)
     return join_checked(picked, wanted, KEY, "inner")
 
