@@ -82,49 +82,84 @@ def listing_from_events(events: DataFrame) -> DataFrame:
     return _listing(_latest_finalize(events), _deleted(events))
 
 
-def run_listing_stream(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+# Micro-batches between two compactions of the listing's delta tables.
+COMPACT_EVERY = 16
+
+_LISTING_SCHEMA = "bucket STRING, name STRING, generation BIGINT, size BIGINT, event_time TIMESTAMP"
+
+
+def run_listing_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    work: str,
+    table: str = "object_events",
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
     """Upsert each micro-batch into a listing table keyed by (bucket, name).
 
-    Batch ``n`` writes version ``n`` of the latest-finalize table (previous
-    version merged with the batch) and its own delete markers; a replayed
-    batch overwrites exactly those folders.
+    Batch ``n`` writes only its own latest-finalize rows and delete markers
+    (``delta/b=n``, ``deletes/b=n``), so a batch costs what it holds, not
+    the listing's size. Every ``compact_every`` batches the last compacted
+    version and the deltas since are folded into a new version
+    ``latest/v=n``; readers take that version plus newer deltas. A replayed
+    batch overwrites exactly the folders it wrote before, and both the fold
+    and the read are order-independent maxima, so a restart yields the same
+    listing.
     """
     latest_root = f"{work}/latest"
+    delta_root = f"{work}/delta"
     deletes_root = f"{work}/deletes"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        prev = _latest_version(spark_, latest_root, before=batch_id)
-        fresh = _latest_finalize(batch)
-        if prev is not None:
-            fresh = prev.unionByName(fresh).groupBy("bucket", "name").agg(F.max("f").alias("f"))
-        fresh.write.mode("overwrite").parquet(f"{latest_root}/v={batch_id:012d}")
+        _latest_finalize(batch).write.mode("overwrite").parquet(f"{delta_root}/b={batch_id:012d}")
         _deleted(batch).write.mode("overwrite").parquet(f"{deletes_root}/b={batch_id:012d}")
+        if (batch_id + 1) % compact_every == 0:
+            folded = _folded(spark_, latest_root, delta_root, upto=batch_id)
+            folded.write.mode("overwrite").parquet(f"{latest_root}/v={batch_id:012d}")
 
-    _run(read_event_stream(spark, tables_dir).writeStream.foreachBatch(upsert), f"{work}/checkpoint")
-    latest = _latest_version(spark, latest_root)
+    stream = read_event_stream(spark, tables_dir, table)
+    _run(stream.writeStream.foreachBatch(upsert), f"{work}/checkpoint")
+    latest = _folded(spark, latest_root, delta_root)
     if latest is None:
-        return spark.createDataFrame([], "bucket STRING, name STRING, generation BIGINT, size BIGINT, event_time TIMESTAMP")
+        return spark.createDataFrame([], _LISTING_SCHEMA)
     deleted = spark.read.parquet(deletes_root).select("bucket", "name", "generation").distinct()
     return _listing(latest, deleted)
 
 
-def _latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+def _versions(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
+    """Completed ``<prefix><n>`` folders under ``root``, sorted by ``n``."""
     from ..sinks.store import Store
 
     store = Store(spark, root)
     if not store.exists(root):
-        return None
-    versions = []
+        return []
+    out = []
     for st in store.fs.listStatus(store._path(root)):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            v = int(name[2:])
-            if (before is None or v < before) and store.exists(f"{st.getPath().toString()}/_SUCCESS"):
-                versions.append((v, st.getPath().toString()))
-    if not versions:
+        if st.isDirectory() and name.startswith(prefix):
+            path = st.getPath().toString()
+            if store.exists(f"{path}/_SUCCESS"):
+                out.append((int(name[len(prefix):]), path))
+    return sorted(out)
+
+
+def _folded(spark: SparkSession, latest_root: str, delta_root: str, upto: int | None = None) -> DataFrame | None:
+    """Latest finalize per name as of batch ``upto`` (all batches when None).
+
+    Reads the newest compacted version at or before ``upto`` and the deltas
+    after it, and keeps the highest ``(generation, size, event_time)`` per
+    name.
+    """
+    base = [(v, p) for v, p in _versions(spark, latest_root, "v=") if upto is None or v <= upto]
+    since = base[-1][0] if base else -1
+    paths = [p for b, p in _versions(spark, delta_root, "b=") if b > since and (upto is None or b <= upto)]
+    if base:
+        paths.append(base[-1][1])
+    if not paths:
         return None
-    return spark.read.parquet(max(versions)[1])
+    parts = spark.read.parquet(*paths)
+    return parts.groupBy("bucket", "name").agg(F.max("f").alias("f"))
 
 
 def late_events(events: DataFrame, lateness_seconds: int = 3600) -> DataFrame:

@@ -52,6 +52,21 @@ def test_stream_listing_equals_batch_listing(spark, data_dir):
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
 
 
+def test_stream_listing_with_compaction_equals_batch_listing(spark, data_dir, scratch):
+    # The odd notification table cut into seven files, so the stream runs
+    # seven micro-batches and folds its deltas three times.
+    events = pq.read_table(f"{data_dir}/odd/object_events.parquet")
+    step = -(-events.num_rows // 7)
+    for i in range(7):
+        pq.write_table(events.slice(i * step, step), f"{scratch}/events_part{i}.parquet")
+    work = fresh_dir(spark, "test-stream")
+    streamed = notifications.run_listing_stream(spark, scratch, work, table="events_part*", compact_every=2)
+    batch = notifications.listing_from_events(spark.read.parquet(f"{data_dir}/odd/object_events.parquet"))
+    cols = ["bucket", "name", "generation", "size", "event_time"]
+    assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
+    assert len(os.listdir(f"{work.replace('file:', '')}/latest")) >= 3
+
+
 def test_late_event_report_counts_each_event_once(spark, data_dir):
     tables = f"{data_dir}/odd"
     rep = jobs.late_event_report(spark, tables)
