@@ -24,6 +24,7 @@ from .plans.sizing import join_checked
 from .session import fresh_dir
 from .sinks.single_file import OUTPUT_SUFFIX, normalize_path
 from .sinks.store import Store
+from .sources import streamed
 from .sources.objects import (
     attach_content,
     decode_objects,
@@ -452,11 +453,11 @@ def verify_published_outputs(spark: SparkSession, tables_dir: str, out_root: str
     )
     root = run.out_root
     if not Store(spark, root).exists(root):
-        raw = spark.createDataFrame([], "output_path STRING, content BINARY")
+        info = spark.createDataFrame([], streamed.SUMMARY_SCHEMA)
     else:
-        raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-        raw = raw.select(normalize_path(F.col("path")).alias("output_path"), "content")
-    info = inspect_objects(raw, ["output_path"])
+        # Objects are streamed in bounded chunks by executor tasks, never held whole in a row.
+        info = streamed.stream_summaries(streamed.list_paths(spark, root=root))
+    info = info.withColumnRenamed("path", "output_path").withColumn("output_path", normalize_path(F.col("output_path")))
     checked = done.join(info, "output_path", "left")
     good = (
         (F.col("status") == codec.OK)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from ..sources.objects import decode_objects
+from ..sources import streamed
 from .publish import publish_batches
 from .store import Store
 
@@ -79,35 +79,23 @@ def read_published_under(spark: SparkSession, root: str) -> DataFrame:
     """Every object below ``root``, read back in full: ``path, line_number, value, is_first``."""
     if not Store(spark, root).exists(root):
         return spark.createDataFrame([], "path STRING, line_number BIGINT, value STRING, is_first BOOLEAN")
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(_escape_glob(root))
-    return _decode_published(raw)
+    return _decode_published(streamed.list_paths(spark, root=root))
 
 
 def read_published(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read objects back in full: ``path, line_number, value, is_first``.
 
     Every gzip member is decoded and the UTF-8 is checked; an incomplete or
-    undecodable object fails the read.
+    undecodable object fails the read. Objects are streamed by executor
+    tasks in bounded chunks, so no object has to fit in one row.
     """
     if not paths:
         return spark.createDataFrame([], "path STRING, line_number BIGINT, value STRING, is_first BOOLEAN")
-    raw = spark.read.format("binaryFile").load([_escape_glob(p) for p in paths])
-    return _decode_published(raw)
+    return _decode_published(streamed.list_paths(spark, paths=paths))
 
 
-def _decode_published(raw: DataFrame) -> DataFrame:
-    objs = raw.select(normalize_path(F.col("path")).alias("path"), "content")
-    lines = decode_objects(objs, ["path"], lines=True, strict=True)
-    return lines.where(F.col("line_number") > 0).select(
-        "path", "line_number", "value", (F.col("line_number") == 1).alias("is_first")
+def _decode_published(paths: DataFrame) -> DataFrame:
+    lines = streamed.stream_lines(paths)
+    return lines.select(
+        normalize_path(F.col("path")).alias("path"), "line_number", "value", (F.col("line_number") == 1).alias("is_first")
     )
-
-
-def _escape_glob(p: str) -> str:
-    out = []
-    for ch in p:
-        if ch in "*?[]{}\\":
-            out.append("\\" + ch)
-        else:
-            out.append(ch)
-    return "".join(out)
