@@ -2,15 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from csvstitch.llm.benchmark_passages import passage_finder
 from csvstitch.llm.near_duplicates import near_duplicates
+from csvstitch.llm.packing import pack
+from csvstitch.llm.repeated_lines import drop_repeated_lines
+from csvstitch.llm.toxicity import toxicity_scorer
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """A third of the documents, which no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word runs."""
     return near_duplicates(_table(spark, tables_dir, "documents"), percent=85)
+
+
+def document_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, and how many of their words that covers."""
+    find = passage_finder(_table(spark, tables_dir, "benchmark"))
+    found = _table(spark, tables_dir, "documents").select("doc_id", find("text").alias("found"))
+    n_hit = F.size("found.hit_words").cast("long")
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        n_hit.alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("found.items"), ",").cast("binary"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one already holds."""
+    return drop_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def corpus_toxicity_scorer(spark: SparkSession, tables_dir: str):
+    """A toxicity scorer trained on the documents that are not held out."""
+    return toxicity_scorer(_table(spark, tables_dir, "documents").where(~held_out()), _table(spark, tables_dir, "labels").where(~held_out()))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score from 0 to 1 for every document."""
+    score = corpus_toxicity_scorer(spark, tables_dir)
+    scored = _table(spark, tables_dir, "documents").select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
+    return scored.select("*", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def byte_ranks(folder: str | None = None) -> bytes:
+    """The vocabulary of 50,000 byte-level tokens; the folder defaults to ``TOKENIZER_DIR``."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 1,024 tokens; pieces are named by a checksum of their tokens."""
+    pieces = pack(_table(spark, tables_dir, "documents"), byte_ranks())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
