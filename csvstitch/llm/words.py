@@ -104,9 +104,9 @@ def bounds(texts: Texts, kind: np.ndarray, data: np.ndarray | None = None) -> tu
     return np.searchsorted(texts.offsets, start, "right") - 1, start, np.flatnonzero(inside & ~after) + 1
 
 
-def words(texts: Texts, kind: np.ndarray = SPACED) -> Words:
-    """The words of each text, A to Z lower-cased, with a 64-bit hash each."""
-    data = LOWER[texts.data]
+def words(texts: Texts, kind: np.ndarray = SPACED, fold: bool = True) -> Words:
+    """The words of each text, A to Z lower-cased if ``fold``, with a 64-bit hash each."""
+    data = LOWER[texts.data] if fold else texts.data
     text, start, end = bounds(texts, kind, data)
     return Words(span_hash(prefix_sums(data), start, end), text, start, end)
 
