@@ -27,13 +27,16 @@ END_OF_TEXT = "<|endoftext|>"
 POOL = 512
 
 
-def encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
-    """Token ids of a text, from the contents of a byte-level vocabulary file of ranks."""
+def encoder(ranks: bytes, special: bool = True) -> Callable[[str], np.ndarray]:
+    """Token ids of a text, from the contents of a byte-level vocabulary file of ranks.
+
+    With ``special`` the end-of-text mark in a text is one token, else it is plain text.
+    """
     table = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
     encoding = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
 
     def encode(text: str) -> np.ndarray:
-        ids = encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text)
+        ids = encoding.encode(text, allowed_special="all") if special and END_OF_TEXT in text else encoding.encode_ordinary(text)
         return np.array(ids, np.uint32)
 
     return encode
