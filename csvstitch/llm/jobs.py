@@ -9,9 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from csvstitch.llm.benchmark_passages import passage_finder
+from csvstitch.llm.html_text import extract_text
+from csvstitch.llm.language_id import language_detector, learn_profiles
 from csvstitch.llm.near_duplicates import near_duplicates
 from csvstitch.llm.packing import pack
+from csvstitch.llm.personal_data import KINDS, entity_spans, sanitiser
+from csvstitch.llm.quality_rules import judge_quality
 from csvstitch.llm.repeated_lines import drop_repeated_lines
+from csvstitch.llm.token_counts import token_counter
 from csvstitch.llm.toxicity import toxicity_scorer
 
 
@@ -70,3 +75,46 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences of 1,024 tokens; pieces are named by a checksum of their tokens."""
     pieces = pack(_table(spark, tables_dir, "documents"), byte_ranks())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def _digest(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, in order of kind, then place."""
+    order = F.create_map(*[x for k, kind in enumerate(KINDS) for x in (F.lit(kind), F.lit(k))])
+    placed = F.array_sort(F.transform(spans, lambda s: F.struct(order[s["kind"]].alias("order"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return F.array_join(F.transform(placed, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, and the words that disclose it."""
+    docs = _table(spark, tables_dir, "documents")
+    spans = sanitiser(docs)
+    found = docs.select("doc_id", spans("text").alias("found"))
+    number = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("found", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *[number(kind).alias(f"n_{kind}") for kind in KINDS], F.sha2(_digest(base).cast("binary"), 256).alias("base_sha256"), _digest(F.col("found")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by profiles of those that are not held out."""
+    docs = _table(spark, tables_dir, "documents")
+    detect = language_detector(learn_profiles(docs.where(~held_out())))
+    return docs.select("doc_id", held_out().alias("held_out"), detect("text").alias("found")).select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return extract_text(_table(spark, tables_dir, "pages"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document before and after its personal data is masked; only masked places are encoded again."""
+    build, apply = token_counter(spark, byte_ranks())
+    counted = _table(spark, tables_dir, "documents").select("doc_id", "text", build("text").alias("tree"), entity_spans("text").alias("edits"))
+    edited = counted.select("doc_id", F.aggregate("tree.tokens", F.lit(0).cast("long"), lambda a, b: a + b).alias("n_tokens"), apply("text", "tree", "edits").alias("after"))
+    return edited.select("doc_id", "n_tokens", F.col("after.n_tokens").alias("n_tokens_masked"), "after.encoded_chars")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with cutoffs that spare good documents of every language."""
+    judged = judge_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return judged.select("doc_id", *[f"stats.{s}" for s in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")], "base_failed", "kept")

@@ -24,7 +24,7 @@ from csvstitch.llm.words import ALPHANUMERIC, LOWER, Texts, bounds, prefix_sums,
 
 TERM_BITS = 20
 # Rows that train the lexicons and the classifier; vote counts cover every document.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 12_000
 LEXICONS, LEXICON_TERMS, CLASSIFIER_TERMS = 10, 1000, 4000
 VOTERS = LEXICONS + 2
 STEMS = (4, 6)
