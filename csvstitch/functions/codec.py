@@ -8,12 +8,16 @@ task sees which object.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 GZIP_MAGIC = b"\x1f\x8b"
 
 # Largest compressed prefix read when discovering a header, in stored bytes.
 HEADER_PROBE_BYTES = 4096
 
+# Stored bytes decompressed at a time.
+MEMBER_BLOCK = 16384
+
 # File statuses, in the order the checks are applied.
 ZERO_BYTES = "zero_bytes"
 NOT_GZIP = "not_gzip"
@@ -24,6 +28,30 @@ OK = "ok"
 READABLE = (ZERO_BYTES, OK)
 
 
+def members_of(data: bytes) -> Iterator[tuple[int, bytes]]:
+    """Stored length and decompressed bytes of each gzip member of ``data``.
+
+    Raises ``zlib.error`` at the first byte that is not part of a complete, valid
+    member. Takes time in proportion to the data, however many members it has.
+    """
+    view = memoryview(data)
+    pos = 0
+    while pos < len(data):
+        start, out = pos, []
+        if not data.startswith(GZIP_MAGIC, pos):
+            raise zlib.error("not a gzip member")
+        d = zlib.decompressobj(31)
+        # In blocks, as zlib copies what it was given beyond the end of a member.
+        while not d.eof and pos < len(data):
+            block = view[pos : pos + MEMBER_BLOCK]
+            out.append(d.decompress(block))
+            pos += len(block)
+        if not d.eof:
+            raise zlib.error("truncated member")
+        pos -= len(d.unused_data)
+        yield pos - start, b"".join(out)
+
+
 def gunzip_members(data: bytes) -> tuple[str, int | None, bytes | None]:
     """Decompress every gzip member of ``data``.
 
@@ -33,28 +61,15 @@ def gunzip_members(data: bytes) -> tuple[str, int | None, bytes | None]:
     Truncation, a bad checksum and trailing bytes that do not start another
     member all count as corrupt.
     """
-    n = len(data)
-    if n == 0:
+    if not data:
         return ZERO_BYTES, 0, b""
     if not data.startswith(GZIP_MAGIC):
         return NOT_GZIP, None, None
-    view = memoryview(data)
-    out = []
-    pos = 0
-    members = 0
-    while pos < n:
-        if not data.startswith(GZIP_MAGIC, pos):
-            return CORRUPT_GZIP, None, None
-        d = zlib.decompressobj(31)
-        try:
-            out.append(d.decompress(view[pos:]))
-        except zlib.error:
-            return CORRUPT_GZIP, None, None
-        if not d.eof:
-            return CORRUPT_GZIP, None, None
-        members += 1
-        pos = n - len(d.unused_data)
-    return OK, members, b"".join(out)
+    try:
+        texts = [text for _, text in members_of(data)]
+    except zlib.error:
+        return CORRUPT_GZIP, None, None
+    return OK, len(texts), b"".join(texts)
 
 
 def decode_text(data: bytes) -> tuple[str, int | None, str | None, bytes | None]:
@@ -72,50 +87,42 @@ def decode_text(data: bytes) -> tuple[str, int | None, str | None, bytes | None]
         return BAD_UTF8, members, None, raw
 
 
-def first_line_for_header(data: bytes, size: int | None = None) -> tuple[str | None, str | None]:
+def first_line_for_header(data: bytes, size: int | None = None, limit: int | None = HEADER_PROBE_BYTES) -> tuple[str | None, str | None]:
     """Discover a header from one object's stored bytes.
 
     Returns ``(header, failure)``: the first line, decoded with invalid bytes
     as U+FFFD, ended by LF, CRLF or a lone CR, stripped of white space; or
     ``None`` and one of ``not_gzip``, ``header_beyond_4096``,
-    ``blank_first_line``. Objects longer than 4,096 bytes are read only up to
-    that many stored bytes, so a first line that does not end inside the text
-    those bytes decompress to fails.
+    ``blank_first_line``. ``data`` may be the start of an object of ``size`` bytes.
+    At most ``limit`` stored bytes are read (``None``: all of ``data``), and a first
+    line that does not end inside the text they decompress to fails. Damage
+    after the end of the first line does not matter.
     """
-    total = len(data) if size is None else size
-    limited = total > HEADER_PROBE_BYTES
-    probe = data[:HEADER_PROBE_BYTES] if limited else data
-    if not probe.startswith(GZIP_MAGIC):
-        return None, NOT_GZIP
-    view = memoryview(probe)
-    buf = bytearray()
-    pos = 0
-    n = len(probe)
-    while pos < n:
-        if not probe.startswith(GZIP_MAGIC, pos):
-            return None, NOT_GZIP
-        d = zlib.decompressobj(31)
+    probe = data if limit is None else data[:limit]
+    limited = (len(data) if size is None else size) > len(probe)
+    line = bytearray()
+    d = None
+    for pos in range(len(probe)):
+        if d is None:
+            if not probe.startswith(GZIP_MAGIC, pos):
+                return None, NOT_GZIP
+            d = zlib.decompressobj(31)
         try:
-            buf += d.decompress(view[pos:])
+            # Byte by byte, so that an error further on cannot take the first line with it.
+            text = d.decompress(probe[pos : pos + 1])
         except zlib.error:
             return None, NOT_GZIP
-        cut = _line_end(buf)
-        if cut is not None:
-            return _finish_header(bytes(buf[:cut]))
-        if not d.eof:
-            # Ran out of stored bytes inside a member.
-            return None, "header_beyond_4096" if limited else NOT_GZIP
-        pos = n - len(d.unused_data)
+        ends = [i for i in (text.find(b"\n"), text.find(b"\r")) if i >= 0]
+        line += text[: min(ends)] if ends else text
+        if ends:
+            return _finish_header(bytes(line))
+        if d.eof:
+            d = None
     if limited:
         return None, "header_beyond_4096"
-    return _finish_header(bytes(buf))
-
-
-def _line_end(buf: bytearray) -> int | None:
-    lf = buf.find(b"\n")
-    cr = buf.find(b"\r")
-    ends = [i for i in (lf, cr) if i >= 0]
-    return min(ends) if ends else None
+    if d is not None or not probe:
+        return None, NOT_GZIP
+    return _finish_header(bytes(line))
 
 
 def _finish_header(line: bytes) -> tuple[str | None, str | None]:
@@ -132,15 +139,7 @@ def invalid_utf8_runs(piece: bytes) -> tuple[int, str]:
     error, as the Unicode standard recommends, so each error becomes one
     U+FFFD and adds its length to the count.
     """
-    bad = 0
-    parts = []
-    pos = 0
-    while True:
-        try:
-            parts.append(piece[pos:].decode("utf-8"))
-            return bad, "".join(parts)
-        except UnicodeDecodeError as err:
-            parts.append(piece[pos : pos + err.start].decode("utf-8"))
-            parts.append("\ufffd")
-            bad += err.end - err.start
-            pos += err.end
+    text = piece.decode("utf-8", errors="replace")
+    # U+FFFD may also stand in the piece itself.
+    runs = text.count("\ufffd") - piece.count("\ufffd".encode())
+    return len(piece) - (len(text.encode()) - 3 * runs), text

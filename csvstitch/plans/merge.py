@@ -15,15 +15,20 @@ from ..sources.files import first_shard, list_shards, read_first_bytes, read_lin
 def discover_header(spark: SparkSession, pattern: str) -> DataFrame:
     """``path, header`` of the first header candidate, or no row if discovery fails.
 
-    Only the first candidate (smallest path) is tried, and only its first
-    4,096 stored bytes are decoded, enough for any header that fits.
+    Only the first candidate (smallest path) is tried. As much of it is read as
+    its first line takes.
     """
     first = first_shard(list_shards(spark, pattern)).collect()
     schema = "path STRING, header STRING"
     if not first:
         return spark.createDataFrame([], schema)
-    data, size = read_first_bytes(spark, first[0].path, codec.HEADER_PROBE_BYTES)
-    header, _failure = codec.first_line_for_header(data, size)
+    wanted = codec.HEADER_PROBE_BYTES
+    while True:
+        data, size = read_first_bytes(spark, first[0].path, wanted)
+        header, failure = codec.first_line_for_header(data, size, limit=None)
+        if header is not None or wanted >= size or failure != "header_beyond_4096":
+            break
+        wanted *= 4
     if header is None:
         return spark.createDataFrame([], schema)
     return spark.createDataFrame([(first[0].path, header)], schema)

@@ -28,6 +28,10 @@ class Store:
     def exists(self, p: str) -> bool:
         return bool(self.fs.exists(self._path(p)))
 
+    def is_folder(self, p: str) -> bool:
+        path = self._path(p)
+        return bool(self.fs.exists(path)) and bool(self.fs.getFileStatus(path).isDirectory())
+
     def files(self, folder: str) -> list[str]:
         """Data files directly in ``folder``, sorted; Spark's marker files excluded."""
         path = self._path(folder)

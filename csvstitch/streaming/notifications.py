@@ -31,13 +31,18 @@ EVENT_SCHEMA = T.StructType(
 
 
 def read_event_stream(spark: SparkSession, tables_dir: str, table: str = "object_events") -> DataFrame:
-    """The notification table as a stream, one file per micro-batch."""
-    return (
-        spark.readStream.schema(EVENT_SCHEMA)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
-    )
+    """The notification table as a stream, one file per micro-batch.
+
+    The table may be a single file or a folder of part files.
+    """
+    from ..sinks.store import Store
+
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    stream = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", 1)
+    if Store(spark, path).is_folder(path):
+        return stream.parquet(path)
+    # A stream lists folders, so a single file is picked out of the one it lies in.
+    return stream.option("pathGlobFilter", f"{table}.parquet").parquet(tables_dir)
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -198,7 +203,8 @@ def run_merge_stream(spark: SparkSession, tables_dir: str, out_root: str, work:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        names = batch.where(F.col("event_type") == FINALIZE).select(
+        written = (F.col("event_type") == FINALIZE) & ~F.col("name").endswith("/")
+        names = batch.where(written).select(
             "bucket", "name", "generation", "size", F.col("event_time").alias("created_at")
         ).dropDuplicates(["bucket", "name"])
         hit = match_files(reqs, names).select("rid").distinct()

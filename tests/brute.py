@@ -136,22 +136,20 @@ def discover(files: dict, bucket: str, pattern: str) -> str | None:
     if probe[:2] != b"\x1f\x8b":
         return None
     text = b""
-    rest = probe
     complete = True
-    while rest:
-        if rest[:2] != b"\x1f\x8b":
-            complete = False
-            break
+    at = 0
+    while at < len(probe) and complete and b"\n" not in text and b"\r" not in text:
         d = zlib.decompressobj(31)
-        try:
-            text += d.decompress(rest)
-        except zlib.error:
-            complete = False
-            break
-        if not d.eof:
+        if probe[at : at + 2] != b"\x1f\x8b":
             complete = False
-            break
-        rest = d.unused_data
+        # What comes out before an error still counts.
+        while complete and not d.eof and at < len(probe) and b"\n" not in text and b"\r" not in text:
+            try:
+                text += d.decompress(probe[at : at + 1])
+            except zlib.error:
+                complete = False
+            at += 1
+        complete = complete and d.eof
     ends = [i for i in (text.find(b"\n"), text.find(b"\r")) if i >= 0]
     if ends:
         first = text[: min(ends)]
