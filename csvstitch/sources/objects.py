@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from ..functions import codec
 from ..plans.sizing import join_checked
+from ..session import fresh_dir
 
 KEY = ["bucket", "name", "generation"]
 
@@ -58,16 +59,20 @@ def live_files(objects: DataFrame) -> DataFrame:
 def attach_content(objects: DataFrame, wanted: DataFrame, prefix_bytes: int | None = None) -> DataFrame:
     """Join the stored bytes to ``wanted`` rows, which hold at least ``KEY``.
 
-    The inventory is first semi-joined to the distinct wanted keys (broadcast
-    when their count is small enough, shuffled otherwise) and de-duplicated,
-    so repeated inventory rows do not double an object's lines.
+    The distinct wanted keys are written first. Their size is then known to the
+    planner, which can filter the inventory right after its scan, before
+    any content is shuffled. What is left is de-duplicated, so repeated
+    inventory rows do not double an object's lines.
 
     With ``prefix_bytes``, ``content`` holds only that many leading stored
     bytes and ``stored_bytes`` the full stored length. The cut happens right
     after the scan, so readers that need only an object's start (header
     discovery) shuffle a bounded prefix per object instead of the object.
     """
-    keys = wanted.select(*KEY).distinct()
+    spark = objects.sparkSession
+    listed = fresh_dir(spark, "wanted")
+    wanted.select(*KEY).distinct().write.parquet(listed)
+    keys = spark.read.parquet(listed)
     if prefix_bytes is None:
         content = objects.select(*KEY, "content")
     else:
