@@ -500,14 +500,17 @@ def merge_preserving_record_order(spark: SparkSession, tables_dir: str, out_root
     return run.published_lines(spark).select(F.col("rid").alias("request_id"), "line_number", "is_first", "value")
 
 
-def _folder_merge(spark, tables_dir, build, cols, out_root):
+def _folder_merge(spark, tables_dir, build, cols, out_root, report=False):
+    """Published lines of each folder's merge, or with ``report`` the outcome of each, failures included."""
     objects = read_table(spark, tables_dir, "objects")
     feeds = read_table(spark, tables_dir, "feeds")
     reqs = build(live_files(objects), feeds).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         run = merge_requests(spark, reqs, objects, _out_root(spark, out_root))
-        lines = run.published_lines(spark)
-        return lines.join(reqs.select("rid", *cols), "rid").select(*cols, "is_first", "value")
+        if report:
+            named = run.outcomes.join(reqs.select("rid", *cols), "rid")
+            return named.select(*cols, "status", "output_name", "header", "files_read", "header_copies", "body_lines")
+        return run.published_lines(spark).join(reqs.select("rid", *cols), "rid").select(*cols, "is_first", "value")
     finally:
         reqs.unpersist()
 
@@ -517,6 +520,16 @@ def merge_daily_folders(spark: SparkSession, tables_dir: str, out_root: str | No
     return _folder_merge(spark, tables_dir, lambda f, _feeds: folders.daily_requests(f), ["bucket", "folder"], out_root)
 
 
+def daily_folder_outcomes(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Merge each export folder and report how it went, one row per folder."""
+    return _folder_merge(spark, tables_dir, lambda f, _feeds: folders.daily_requests(f), ["bucket", "folder"], out_root, report=True)
+
+
+def tenant_backfill_outcomes(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Merge each feed and tenant's shards and report how it went, one row per tenant."""
+    return _folder_merge(spark, tables_dir, lambda f, _feeds: folders.tenant_requests(f), ["bucket", "feed", "tenant"], out_root, report=True)
+
+
 def merge_with_declared_header(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """One merged object per export folder under its feed's declared header."""
     return _folder_merge(spark, tables_dir, folders.declared_requests, ["bucket", "folder"], out_root)

@@ -2,8 +2,8 @@
 
 A publish row names a folder of gzip parts and a target object. The task
 that gets the row writes a gzip member holding the header, then the bytes of
-every part in name order, to a hidden sibling of the target, and renames it
-over the target. Nothing is decompressed, and the bytes never pass through
+every part in name order, to a file in the staging area (or a hidden sibling of
+the target, if that is on another file system), and renames it over the target. Nothing is decompressed, and the bytes never pass through
 the driver; requests publish in parallel, one task per partition of rows.
 
 A retried task writes the same bytes again and renames again, so a lost
@@ -13,6 +13,7 @@ executor only costs the time of its publishes.
 from __future__ import annotations
 
 import gzip
+import os
 import uuid
 from collections.abc import Iterator
 
@@ -44,6 +45,11 @@ def part_files(fs, folder: str) -> list[str]:
     return sorted(names)
 
 
+def same_volume(a: str, b: str) -> bool:
+    """Whether a file can be renamed from one folder to the other; local folders may be on different disks."""
+    return not (os.path.isdir(a) and os.path.isdir(b)) or os.stat(a).st_dev == os.stat(b).st_dev
+
+
 def header_member(header: str) -> bytes:
     """A gzip member holding just the header line."""
     return gzip.compress((header + "\n").encode("utf-8"), mtime=0)
@@ -61,6 +67,9 @@ def publish_object(header: str | None, parts_dir: str | None, target: str) -> in
     if parts_dir:
         src_fs, inner = arrow_fs(parts_dir)
         parts = part_files(src_fs, inner)
+        if src_fs.equals(fs) and same_volume(inner.rstrip("/").rpartition("/")[0], parent):
+            # In the staging area, where no input pattern finds what a killed task leaves.
+            tmp = f"{inner.rstrip('/')}.{uuid.uuid4().hex}.inprogress"
     try:
         with fs.open_output_stream(tmp, compression=None) as out:
             if header is not None:
