@@ -68,7 +68,7 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
         counts[votes_cast] = n
     posterior = label_model(counts, truth.mean())
     term_votes = np.bitwise_or.reduceat(np.append(lexicon[index], 0), np.minimum(first[:-1], len(index))) * (np.diff(first) > 0)
-    return scorer(train(index, first, posterior[term_votes]))
+    return scorer(calibrate(train(index, first, posterior[term_votes]), index, first, truth))
 
 
 def _logit(p: float) -> float:
@@ -195,6 +195,26 @@ def train(index: np.ndarray, first: np.ndarray, target: np.ndarray, rounds: int
     return Classifier(terms, weights, float(bias))
 
 
+def calibrate(model: Classifier, index: np.ndarray, first: np.ndarray, truth: np.ndarray) -> Classifier:
+    """Stretch and shift the scores so that they are probabilities of the true label (Platt scaling).
+
+    The label model doubts texts with a single telling term, and the labelled rows correct that.
+    """
+    weights = np.zeros(1 << TERM_BITS)
+    weights[model.terms] = model.weights
+    raw = model.bias + np.diff(np.concatenate([[0], np.cumsum(weights[index])])[first])
+    x = np.stack([np.clip(raw, -20, 20), np.ones(len(raw))], 1)
+    # Targets just inside 0 and 1 keep the slope finite where the classes are apart.
+    target = np.where(truth == 1, 1 - 1 / (truth.sum() + 2), 1 / ((1 - truth).sum() + 2))
+    line = np.array([1.0, 0.0])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ line, -500, 500)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (p - target))
+        line -= np.clip(step, -1, 1)
+    slope = max(line[0], 1e-3)
+    return Classifier(model.terms, model.weights * slope, float(model.bias * slope + line[1]))
+
+
 def scorer(model: Classifier) -> Callable[[Column | str], Column]:
     """The model as a function of a text column."""
 
