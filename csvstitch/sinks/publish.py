@@ -57,33 +57,38 @@ def header_member(header: str) -> bytes:
 
 def publish_object(header: str | None, parts_dir: str | None, target: str) -> int:
     """Write ``header`` (if any) and the parts in ``parts_dir`` to ``target``; returns bytes written."""
+    parts: list[str] = []
+    if parts_dir:
+        src_fs, inner = arrow_fs(parts_dir)
+        parts = part_files(src_fs, inner)
+    return join_files(b"" if header is None else header_member(header), parts, b"", parts_dir, target)
+
+
+def join_files(before: bytes, parts: list[str], after: bytes, staging: str | None, target: str) -> int:
+    """Write some bytes, the contents of files in order, and more bytes to ``target``; returns bytes written.
+
+    ``parts`` are paths within the file system of ``staging``, the folder they lie in.
+    """
     fs, tgt = arrow_fs(target)
     parent, _, name = tgt.rpartition("/")
     fs.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.inprogress"
-    written = 0
-    parts: list[str] = []
     src_fs = fs
-    if parts_dir:
-        src_fs, inner = arrow_fs(parts_dir)
-        parts = part_files(src_fs, inner)
+    if staging:
+        src_fs, inner = arrow_fs(staging)
         if src_fs.equals(fs) and same_volume(inner.rstrip("/").rpartition("/")[0], parent):
             # In the staging area, where no input pattern finds what a killed task leaves.
             tmp = f"{inner.rstrip('/')}.{uuid.uuid4().hex}.inprogress"
+    written = len(before) + len(after)
     try:
         with fs.open_output_stream(tmp, compression=None) as out:
-            if header is not None:
-                head = header_member(header)
-                out.write(head)
-                written += len(head)
+            out.write(before)
             for p in parts:
                 with src_fs.open_input_stream(p, compression=None) as src:
-                    while True:
-                        buf = src.read(CHUNK)
-                        if not buf:
-                            break
+                    while buf := src.read(CHUNK):
                         out.write(buf)
                         written += len(buf)
+            out.write(after)
         fs.move(tmp, tgt)
     finally:
         info = fs.get_file_info(tmp)

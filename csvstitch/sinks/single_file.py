@@ -6,8 +6,8 @@ task joins the parts byte for byte behind a gzip member holding the header
 (RFC 1952), which every complete gzip decoder reads as one text, so nothing
 is decompressed, shuffled or collected.
 
-``single_member=True`` serves readers that stop after the first member: the
-header row and the body are shuffled to one task, which writes one member.
+``single_member=True`` serves readers that stop after the first member
+(:mod:`csvstitch.sinks.single_member`). It is compressed in parallel as well.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_dir
 from ..sources import streamed
 from .publish import publish_batches
+from .single_member import write_single_member
 from .store import Store
 
 OUTPUT_SUFFIX = "-00000-of-00001.csv.gz"
@@ -48,15 +49,7 @@ def write_single_csv_gz(
     body = lines.select(F.coalesce(F.col(column), F.lit("")).alias("value"))
     try:
         if single_member:
-            rows = spark.createDataFrame([(0, header)], "rank INT, value STRING").unionByName(
-                body.select(F.lit(1).alias("rank"), "value")
-            )
-            rows.repartition(1).sortWithinPartitions("rank").select("value").write.option(
-                "compression", "gzip"
-            ).text(stage)
-            if len(staging.files(stage)) != 1:
-                raise OSError(f"expected one part in {stage}")
-            _publish_one(spark, None, stage, target)
+            write_single_member(header, body, stage, target)
         else:
             body.write.option("compression", "gzip").text(stage)
             _publish_one(spark, header, stage, target)
