@@ -36,9 +36,14 @@ def _split_pattern(pattern: str) -> tuple[str, str]:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` with its size: ``path, size`` (hidden names included)."""
+    """Every file below ``root`` with its size: ``path, size`` (hidden names included).
+
+    Paths start with the scheme and host that ``root`` names, if any, so that they
+    compare with patterns written the same way.
+    """
     store = Store(spark, root)
-    rows = store.list_tree(root) if store.exists(root) else []
+    place = re.match(r"(?:[A-Za-z][A-Za-z0-9+.-]*://[^/]*)?", root)[0]
+    rows = [(place + path, size) for path, size in store.list_tree(root)] if store.exists(root) else []
     return spark.createDataFrame(rows, _MANIFEST)
 
 

@@ -49,6 +49,14 @@ def test_long_header_on_a_file_system(spark, scratch):
         assert f.read() == header + "\n1\n"
 
 
+def test_patterns_may_name_a_file_system(spark, scratch):
+    for name in ("a.csv.gz", "_b.csv.gz"):
+        with gzip.open(f"{scratch}/{name}", "wt") as f:
+            f.write(f"h\n{name}\n")
+    with gzip.open(merge_csv(spark, f"file://{scratch}/*.csv.gz", f"file://{scratch}/out/all").removeprefix("file://"), "rt") as f:
+        assert sorted(f) == ["_b.csv.gz\n", "a.csv.gz\n", "h\n"]
+
+
 @pytest.mark.parametrize("job", [jobs.stream_event_dedup, jobs.stream_live_listing_upsert, jobs.stream_merge_on_arrival])
 def test_events_stored_as_a_folder(spark, data_dir, scratch, job):
     source = f"{data_dir}/sf0.001"
