@@ -87,6 +87,13 @@ def decode_text(data: bytes) -> tuple[str, int | None, str | None, bytes | None]
         return BAD_UTF8, members, None, raw
 
 
+def split_lines(text: str) -> list[str]:
+    """Lines end at LF and lose one trailing CR; nothing follows a final LF."""
+    lines = text.replace("\r\n", "\n").split("\n")
+    last = lines.pop()
+    return [*lines, last.removesuffix("\r")] if last else lines
+
+
 def first_line_for_header(data: bytes, size: int | None = None, limit: int | None = HEADER_PROBE_BYTES) -> tuple[str | None, str | None]:
     """Discover a header from one object's stored bytes.
 

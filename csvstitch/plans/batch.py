@@ -8,12 +8,10 @@ explicit_header`` (plus any columns the caller wants to keep). The plan:
    candidate) and its files are matched by pattern. These per-request facts
    are written as a small table, which runs discovery once and cuts the
    lineage for the steps below.
-3. Requests with a header and at least one file are decoded in **one pass**:
-   every matched object is decompressed once, its lines are compared with the
-   request's header, and the job writes, partitioned by request, the body
-   lines (gzip parts), one marker per header copy, and one status row per
-   file. File statuses and counts are aggregated from the small marker
-   parts, so nothing is decompressed twice.
+3. The files of requests with a header are decoded in **one pass**: each is
+   decompressed once, however many requests read it, and the same task packs
+   its lines without header copies into a gzip part for each of them. One small
+   row per request and file reports its status and counts.
 4. Each request whose files were all readable is published as one object by
    an executor task: a gzip member with the header, then that request's
    parts, renamed into place. Failed requests publish nothing. Outcomes are
@@ -34,14 +32,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import codec
-from ..functions.text import is_header_copy, strip_whitespace
+from ..functions.text import strip_whitespace
 from ..operators.header import resolve_headers
 from ..operators.matching import match_files
 from ..session import fresh_dir
+from ..sinks.bodies import write_bodies
 from ..sinks.publish import publish_batches
 from ..sinks.single_file import OUTPUT_SUFFIX, normalize_path, read_published_under
 from ..sinks.store import Store
-from ..sources.objects import attach_content, decode_objects, live_files
+from ..sources.objects import KEY, attach_content, live_files
 from .sizing import configure_joins, join_checked
 
 PUBLISHED = "published"
@@ -114,11 +113,11 @@ def merge_requests(
         staged = ready.limit(1).count() > 0
         if staged:
             work = join_checked(matched, ready, ["rid"], "inner")
-            work = attach_content(objects, work).select("rid", "name", "header_key", "content")
-            _stage_lines(work, stage)
+            readers = work.groupBy(*KEY).agg(F.collect_list(F.struct("rid", "header_key")).alias("readers"))
+            write_bodies(attach_content(objects, readers), stage).write.parquet(f"{run_dir}/read")
         if stop_before_publish:
             return MergeRun(spark.createDataFrame([], OUTCOME_SCHEMA), out_root)
-        stats = _read_stats(spark, stage) if staged else None
+        stats = _per_request(spark.read.parquet(f"{run_dir}/read")) if staged else None
         outcomes = _publish(spark, facts, stats, stage, out_root)
         outcomes.write.parquet(f"{run_dir}/outcomes")
         Store(spark, stage).delete_own(stage)
@@ -128,47 +127,13 @@ def merge_requests(
             df.unpersist()
 
 
-META = "meta"
-
-
-def _stage_lines(work: DataFrame, stage: str) -> None:
-    """Decode once; write body lines under ``part=<rid>`` and markers under ``part=meta``.
-
-    Markers are one ``rid, status, lines`` row per file and one ``rid, copy``
-    row per header copy. They share one partition, so each task writes one
-    marker file instead of two per request it holds.
-    """
-    decoded = decode_objects(work, ["rid", "name", "header_key"], lines=True)
-    is_summary = F.col("line_number") == 0
-    copy = is_header_copy("value", F.col("header_key"))
-    rid = F.col("rid").cast("string")
-    part = F.when(is_summary | copy, F.lit(META)).otherwise(rid)
-    text = (
-        F.when(is_summary, F.concat_ws("\t", rid, "status", F.coalesce(F.col("lines").cast("string"), F.lit(""))))
-        .when(copy, F.concat_ws("\t", rid, F.lit("copy")))
-        .otherwise(F.col("value"))
-    )
-    out = decoded.select(part.alias("part"), "name", "line_number", text.alias("value"))
-    # Keep each file's lines together and in order inside every part.
-    out = out.sortWithinPartitions("part", "name", "line_number").select("part", "value")
-    out.write.partitionBy("part").option("compression", "gzip").text(stage)
-
-
-def _read_stats(spark: SparkSession, stage: str) -> DataFrame:
-    """Per request: ``rid, files, bad, lines, copies``, from the marker part."""
-    fields = F.split(F.col("value"), "\t")
-    marks = spark.read.text(f"{stage}/part={META}").select(
-        F.get(fields, 0).cast("bigint").alias("rid"),
-        F.get(fields, 1).alias("status"),
-        F.get(fields, 2).alias("lines"),
-    )
-    is_copy = F.col("status") == "copy"
-    is_file = ~is_copy
-    return marks.groupBy("rid").agg(
-        F.count_if(is_file).alias("files"),
-        F.count_if(is_file & ~F.col("status").isin(*codec.READABLE)).alias("bad"),
-        F.sum(F.when(is_file & (F.col("lines") != ""), F.col("lines").cast("bigint"))).alias("lines"),
-        F.count_if(is_copy).alias("copies"),
+def _per_request(read: DataFrame) -> DataFrame:
+    """Per request: ``rid, files, bad, lines, copies``, from the rows of :func:`write_bodies`."""
+    return read.groupBy("rid").agg(
+        F.count("*").alias("files"),
+        F.count_if(~F.col("status").isin(*codec.READABLE)).alias("bad"),
+        F.sum("lines").alias("lines"),
+        F.sum("copies").alias("copies"),
     )
 
 

@@ -45,6 +45,18 @@ def part_files(fs, folder: str) -> list[str]:
     return sorted(names)
 
 
+def put_once(fs, folder: str, name: str, data: bytes) -> None:
+    """Write a file that is complete as soon as it has its name; one that is there already stays."""
+    target, tmp = f"{folder}/{name}", f"{folder}/.{name}.{uuid.uuid4().hex}"
+    info = fs.get_file_info(target)
+    if info.type == info.type.File:
+        return
+    fs.create_dir(folder, recursive=True)
+    with fs.open_output_stream(tmp, compression=None) as out:
+        out.write(data)
+    fs.move(tmp, target)
+
+
 def same_volume(a: str, b: str) -> bool:
     """Whether a file can be renamed from one folder to the other; local folders may be on different disks."""
     return not (os.path.isdir(a) and os.path.isdir(b)) or os.stat(a).st_dev == os.stat(b).st_dev
