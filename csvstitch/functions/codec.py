@@ -94,6 +94,20 @@ def split_lines(text: str) -> list[str]:
     return [*lines, last.removesuffix("\r")] if last else lines
 
 
+def line_profile(data: bytes, header: str) -> tuple | None:
+    """Lines, lines ending in CRLF, blank lines, whether the text ends in LF, copies of ``header``, first line.
+
+    ``None`` for unreadable data.
+    """
+    _, _, text, _ = decode_text(data)
+    if text is None:
+        return None
+    lines = split_lines(text)
+    stripped = [line.strip() for line in lines]
+    crlf = text.count("\r\n") + text.endswith("\r")
+    return len(lines), crlf, stripped.count(""), text.endswith("\n"), stripped.count(header), lines[0] if lines else None
+
+
 def first_line_for_header(data: bytes, size: int | None = None, limit: int | None = HEADER_PROBE_BYTES) -> tuple[str | None, str | None]:
     """Discover a header from one object's stored bytes.
 

@@ -8,6 +8,9 @@ folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -368,20 +371,18 @@ def shard_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per readable shard under a feed: line counts, endings, blanks and header copies."""
     objects, under = _feed_files(spark, tables_dir)
     under = under.where(F.col("size") > 0)
-    dec = decode_objects(attach_content(objects, under), ["bucket", "name", "feed_id", "declared"], lines=True)
-    is_line = F.col("line_number") > 0
-    per = dec.groupBy("bucket", "name", "feed_id").agg(
-        F.max(F.when(~is_line, F.col("status"))).alias("status"),
-        F.max(F.when(~is_line, F.col("lines"))).alias("lines"),
-        F.count_if(is_line & F.col("crlf")).alias("crlf_lines"),
-        F.count_if(is_line & (strip_whitespace("value") == "")).alias("blank_lines"),
-        F.max(F.when(~is_line, F.col("final_newline"))).alias("final_newline"),
-        F.count_if(is_line & (strip_whitespace("value") == F.col("declared"))).alias("header_copies"),
-        F.max(F.when(~is_line, F.col("first_line"))).alias("first_line"),
-    )
-    return per.where(F.col("status") == codec.OK).select(
-        "bucket", "name", "feed_id", "lines", "crlf_lines", "blank_lines", "final_newline", "header_copies", "first_line"
-    )
+    opened = attach_content(objects, under).select("bucket", "name", "feed_id", "declared", "content")
+    counts = "lines bigint, crlf_lines bigint, blank_lines bigint, final_newline boolean, header_copies bigint, first_line string"
+    return opened.mapInPandas(_profile, f"bucket string, name string, feed_id int, {counts}")
+
+
+def _profile(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = ["lines", "crlf_lines", "blank_lines", "final_newline", "header_copies", "first_line"]
+    for frame in frames:
+        found = [codec.line_profile(c, h) for c, h in zip(frame["content"], frame["declared"])]
+        readable = [f is not None for f in found]
+        kept = frame.loc[readable, ["bucket", "name", "feed_id"]].reset_index(drop=True)
+        yield kept.join(pd.DataFrame([f for f in found if f is not None], columns=counts))
 
 
 def header_census(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,9 @@ from .functions.codec import members_of
 from .jobs import read_table
 from .operators.matching import match_files
 from .operators.requests import as_merge_requests, effective_requests
+from .plans.batch import PUBLISHED, merge_requests
 from .plans.sizing import join_checked
+from .session import fresh_dir
 from .sinks.single_file import OUTPUT_SUFFIX
 from .sources.objects import live_files
 
@@ -40,6 +42,31 @@ def stale_output_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.where("newer_shards > 0").select(F.col("rid").alias("request_id"), "bucket", "output_name", "published_at", "newest_shard_at", "newer_shards")
 
 
+def refresh_stale_outputs(spark: SparkSession, tables_dir: str, out_root: str | None = None, log_dir: str | None = None) -> DataFrame:
+    """Merge the requests whose output is missing or older than the request or one of its shards.
+
+    One row per effective request, ``current`` for outputs that are left alone. A failed
+    merge keeps the earlier output. New publications are appended to the table
+    ``log_dir`` (by default a new one in the shared folder), with the time at which the
+    run began: a shard that arrives meanwhile makes its output due again.
+    """
+    began, folder = datetime.now(UTC), fresh_dir(spark, "refresh")
+    objects, log = read_table(spark, tables_dir, "objects"), read_table(spark, tables_dir, "publications")
+    reqs = _requests(spark, tables_dir).withColumn("name", F.concat("output_prefix", F.lit(OUTPUT_SUFFIX)))
+    newest = match_files(reqs.drop("name"), live_files(objects)).groupBy("rid").agg(F.max("created_at").alias("newest_shard_at"))
+    dated = reqs.join(latest_publications(log), ["bucket", "name"], "left").join(newest, "rid", "left")
+    current = F.coalesce(F.col("published_at") >= F.greatest("submitted_at", "newest_shard_at"), F.lit(False))
+    dated.select(*reqs.columns, current.alias("current")).write.parquet(f"{folder}/requests")
+    reqs = spark.read.parquet(f"{folder}/requests")
+
+    run = merge_requests(spark, reqs.where("not current").drop("name"), objects, out_root or fresh_dir(spark, "published"))
+    done = reqs.join(run.outcomes.drop("output_name"), "rid", "left")
+    last_id = log.agg(F.coalesce(F.max("publication_id"), F.lit(0))).first()[0]
+    new = done.where(F.col("status") == PUBLISHED).select((F.monotonically_increasing_id() + last_id + 1).alias("publication_id"), "bucket", "name", F.lit(began).alias("published_at"))
+    new.write.mode("append").parquet(log_dir or f"{folder}/publications")
+    return done.select("request_id", F.col("name").alias("output_name"), F.coalesce("status", F.lit("current")).alias("status"), "header", "files_read", "header_copies", "body_lines")
+
+
 def merge_members_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each published object a reader sees that stops after the first gzip member."""
     publications = read_table(spark, tables_dir, "publications")

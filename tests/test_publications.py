@@ -4,7 +4,7 @@ import gzip
 from datetime import timedelta
 
 import pytest
-from brute import effective, files_of, glob_match, gunzip_all
+from brute import effective, files_of, glob_match, gunzip_all, merge
 
 from csvstitch import publications
 from csvstitch.publications import member_sizes
@@ -79,3 +79,21 @@ def test_retention(spark, tables):
                 held = any(b == bucket and at > f["created_at"] and glob_match(p, name) for b, p, at in merges)
                 want.add((feed["feed_id"], bucket, name, f["size"], f["created_at"], held))
     assert {tuple(r) for r in publications.retention_sweep(spark, path).collect()} == want
+
+
+def test_refresh_merges_what_is_due(spark, tables, scratch):
+    path, t = tables
+    files, published, want = files_of(t["objects"]), latest(t["publications"]), {}
+    for j in effective(t["merge_jobs"]).values():
+        name = j["output_prefix"] + SUFFIX
+        p = published.get((j["bucket"], name))
+        made = [f["created_at"] for (b, n), f in files.items() if b == j["bucket"] and glob_match(j["input_pattern"], n)]
+        if p and p["published_at"] >= max([j["submitted_at"], *made]):
+            want[j["request_id"]] = (name, "current", None, None, None, None)
+        else:
+            status, header, body, copies, n = merge(t["objects"], j["bucket"], j["input_pattern"], j["explicit_header"])
+            want[j["request_id"]] = (name, status, header, n, copies, None if body is None else len(body))
+    got = publications.refresh_stale_outputs(spark, path, f"{scratch}/out", f"{scratch}/log").collect()
+    assert {r.request_id: tuple(r)[1:] for r in got} == want and len(got) == len(want)
+    log = spark.read.parquet(f"{scratch}/log").collect()
+    assert len({r.publication_id for r in log}) == len(log) == sum(w[1] == "published" for w in want.values())
