@@ -459,7 +459,10 @@ def verify_published_outputs(spark: SparkSession, tables_dir: str, out_root: str
         # Objects are streamed in bounded chunks by executor tasks, never held whole in a row.
         info = streamed.stream_summaries(streamed.list_paths(spark, root=root))
     info = info.withColumnRenamed("path", "output_path").withColumn("output_path", normalize_path(F.col("output_path")))
-    checked = done.join(info, "output_path", "left")
+    checked_dir = fresh_dir(spark, "verified")
+    # Written, so that each object is read back once for the check and the result.
+    done.join(info, "output_path", "left").write.parquet(checked_dir)
+    checked = spark.read.parquet(checked_dir)
     good = (
         (F.col("status") == codec.OK)
         & (F.col("first_line") == F.col("header"))
@@ -480,13 +483,13 @@ def verify_published_outputs(spark: SparkSession, tables_dir: str, out_root: str
 
 
 def merge_restart_after_stop(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Stop a merge after staging, rerun it to completion, and read the result back."""
+    """Stop a merge when half of its objects are published, rerun it to completion, and read the result back."""
     reqs = _requests(spark, tables_dir)
     selfmatch = output_inside_input_check(spark, tables_dir).where(F.col("other_request_id").isNull())
     reqs = reqs.join(selfmatch.select(F.col("request_id").alias("rid")), "rid", "left_anti")
     objects = read_table(spark, tables_dir, "objects")
     root = _out_root(spark, out_root)
-    merge_requests(spark, reqs, objects, root, stop_before_publish=True)
+    merge_requests(spark, reqs, objects, root, stop_after=0.5)
     run = merge_requests(spark, reqs, objects, root)
     return run.published_lines(spark).select(F.col("rid").alias("request_id"), "is_first", "value")
 

@@ -25,10 +25,8 @@ from ..plans.sizing import join_checked
 
 def _pairs(requests: DataFrame, files: DataFrame, anchor) -> DataFrame:
     reqs = requests.withColumn("_anchor", anchor)
-    anchors = reqs.select("bucket", "_anchor").distinct()
     exploded = files.withColumn("_anchor", F.explode(folder_anchors(F.col("name"))))
-    # Drop ancestor rows no request asks for before the pairing join.
-    exploded = join_checked(exploded, anchors, ["bucket", "_anchor"], "left_semi")
+    # One join only: adaptive execution can split a folder that holds most files, but not for a second join on the same key.
     return join_checked(exploded, reqs, ["bucket", "_anchor"], "inner").drop("_anchor")
 
 

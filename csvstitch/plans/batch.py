@@ -78,13 +78,13 @@ def merge_requests(
     requests: DataFrame,
     objects: DataFrame,
     out_root: str,
-    stop_before_publish: bool = False,
+    stop_after: float | None = None,
 ) -> MergeRun:
     """Merge every request; see the module docstring.
 
-    ``stop_before_publish`` ends the run after the staging write, as a job
-    killed at that point would; staging lives in a fresh folder per run, so a
-    later run starts clean and the earlier staging is never read.
+    ``stop_after`` ends the run once that share of the requests is published, as
+    a job killed at that point would; staging lives in a fresh folder per run,
+    so a later run starts clean and the earlier staging is never read.
     """
     configure_joins(spark)
     run_dir = fresh_dir(spark, "merge")
@@ -115,11 +115,11 @@ def merge_requests(
             work = join_checked(matched, ready, ["rid"], "inner")
             readers = work.groupBy(*KEY).agg(F.collect_list(F.struct("rid", "header_key")).alias("readers"))
             write_bodies(attach_content(objects, readers), stage).write.parquet(f"{run_dir}/read")
-        if stop_before_publish:
-            return MergeRun(spark.createDataFrame([], OUTCOME_SCHEMA), out_root)
         stats = _per_request(spark.read.parquet(f"{run_dir}/read")) if staged else None
-        outcomes = _publish(spark, facts, stats, stage, out_root)
+        outcomes = _publish(spark, facts, stats, stage, out_root, 1.0 if stop_after is None else stop_after)
         outcomes.write.parquet(f"{run_dir}/outcomes")
+        if stop_after is not None:
+            return MergeRun(spark.createDataFrame([], OUTCOME_SCHEMA), out_root)
         Store(spark, stage).delete_own(stage)
         return MergeRun(spark.read.parquet(f"{run_dir}/outcomes"), out_root)
     finally:
@@ -137,8 +137,8 @@ def _per_request(read: DataFrame) -> DataFrame:
     )
 
 
-def _publish(spark: SparkSession, facts: DataFrame, stats: DataFrame | None, stage: str, out_root: str) -> DataFrame:
-    """Outcome of every request; publishes the clean ones from executor tasks."""
+def _publish(spark: SparkSession, facts: DataFrame, stats: DataFrame | None, stage: str, out_root: str, share: float) -> DataFrame:
+    """Outcome of every request; publishes this share of the clean ones from executor tasks."""
     if stats is None:
         stats = spark.createDataFrame([], "rid BIGINT, files BIGINT, bad BIGINT, lines BIGINT, copies BIGINT")
     o = facts.join(stats, "rid", "left")
@@ -154,7 +154,8 @@ def _publish(spark: SparkSession, facts: DataFrame, stats: DataFrame | None, sta
         "rid", status.alias("status"), "header", name.alias("name"), target.alias("target"),
         "files", F.coalesce("copies", F.lit(0)).alias("copies"), F.coalesce("lines", F.lit(0)).alias("lines"),
     )
-    todo = o.where(F.col("status") == PUBLISHED).select(
+    chosen = F.pmod(F.xxhash64("rid"), F.lit(1000)) < round(1000 * share)
+    todo = o.where((F.col("status") == PUBLISHED) & chosen).select(
         "rid",
         "header",
         F.concat(F.lit(stage + "/part="), F.col("rid").cast("string")).alias("parts_dir"),

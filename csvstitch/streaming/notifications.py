@@ -184,48 +184,32 @@ def late_events(events: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
 
 
 def run_merge_stream(spark: SparkSession, tables_dir: str, out_root: str, work: str) -> DataFrame:
-    """Re-merge every request a finalize notification touches, batch by batch.
+    """Merge every request again that a finalize notification touches.
 
-    Each micro-batch finds the effective requests whose pattern matches a
-    finalized name, merges them over the inventory's live objects (so files
-    whose notification was lost still count) and records the outcome. The
-    final rows are the latest published object of every triggered request,
-    read back: ``request_id, is_first, value``.
+    Each micro-batch records the effective requests whose pattern matches a
+    finalized name. Once the stream has caught up, each of them is merged once
+    over the inventory's live objects, so files whose notification was lost
+    still count. Returns their published objects, read back: ``request_id,
+    is_first, value``.
     """
     from ..operators.matching import match_files
     from ..operators.requests import as_merge_requests, effective_requests
-    from ..plans.batch import PUBLISHED, merge_requests
+    from ..plans.batch import merge_requests
+    from ..sinks.store import Store
 
     objects = spark.read.parquet(f"{tables_dir.rstrip('/')}/objects.parquet")
     jobs = spark.read.parquet(f"{tables_dir.rstrip('/')}/merge_jobs.parquet")
     reqs = as_merge_requests(effective_requests(jobs))
-    outcome_root = f"{work}/outcomes"
+    touched = f"{work}/touched"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
         written = (F.col("event_type") == FINALIZE) & ~F.col("name").endswith("/")
-        names = batch.where(written).select(
-            "bucket", "name", "generation", "size", F.col("event_time").alias("created_at")
-        ).dropDuplicates(["bucket", "name"])
-        hit = match_files(reqs, names).select("rid").distinct()
-        todo = reqs.join(hit, "rid", "left_semi")
-        if todo.limit(1).count() == 0:
-            return
-        run = merge_requests(spark_, todo, objects, out_root)
-        run.outcomes.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{outcome_root}/b={batch_id:012d}"
-        )
+        names = batch.where(written).select("bucket", "name").distinct()
+        match_files(reqs, names).select("rid").distinct().write.mode("overwrite").parquet(f"{touched}/b={batch_id:012d}")
 
     _run(read_event_stream(spark, tables_dir).writeStream.foreachBatch(on_batch), f"{work}/checkpoint")
-    from ..sinks.single_file import normalize_path, read_published_under
-    from ..sinks.store import Store
-
-    if not Store(spark, outcome_root).exists(outcome_root):
+    if not Store(spark, touched).exists(touched):
         return spark.createDataFrame([], "request_id BIGINT, is_first BOOLEAN, value STRING")
-    outcomes = spark.read.parquet(outcome_root)
-    last = outcomes.groupBy("rid").agg(F.max(F.struct("batch", "status", "output_path")).alias("o"))
-    done = last.where(F.col("o.status") == PUBLISHED).select(
-        "rid", normalize_path(F.col("o.output_path")).alias("path")
-    )
-    lines = read_published_under(spark, out_root)
-    return lines.join(done, "path").select(F.col("rid").alias("request_id"), "is_first", "value")
+    due = reqs.join(spark.read.parquet(touched).select("rid").distinct(), "rid", "left_semi")
+    lines = merge_requests(spark, due, objects, out_root).published_lines(spark)
+    return lines.select(F.col("rid").alias("request_id"), "is_first", "value")

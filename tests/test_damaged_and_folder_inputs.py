@@ -1,6 +1,7 @@
 """Inputs that are damaged late in a file, made of many members, or stored as folders."""
 
 import gzip
+import os
 import random
 import time
 
@@ -9,6 +10,7 @@ import pytest
 from csvstitch import jobs
 from csvstitch.functions import codec
 from csvstitch.plans.merge import merge_csv
+from csvstitch.sinks.publish import join_files
 
 
 def test_header_before_damage():
@@ -82,3 +84,17 @@ def test_folder_outcomes_name_failures(spark, data_dir, job, cols):
     rows = job(spark, f"{data_dir}/odd").collect()
     assert rows and rows[0].__fields__[: len(cols)] == cols
     assert {r.status for r in rows} > {"published"}
+
+
+def test_publish_that_dies_halfway_leaves_the_earlier_object(scratch):
+    stage, out = f"{scratch}/run/parts", f"{scratch}/out"
+    os.makedirs(stage)
+    os.makedirs(out)
+    for path, text in ((f"{stage}/a", b"new"), (f"{out}/merged.csv.gz", b"earlier")):
+        with open(path, "wb") as f:
+            f.write(text)
+    with pytest.raises(OSError):
+        join_files(b"header", [f"{stage}/a", f"{stage}/lost"], b"", stage, f"{out}/merged.csv.gz")
+    assert os.listdir(out) == ["merged.csv.gz"]
+    with open(f"{out}/merged.csv.gz", "rb") as f:
+        assert f.read() == b"earlier"
