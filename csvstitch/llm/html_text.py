@@ -23,6 +23,8 @@ NO_CONTENT = frozenset("area base br col embed hr img input link meta source tra
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 INVISIBLE = frozenset("script style title head template noscript iframe noembed noframes datalist audio video canvas object svg math".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table ul".split())
+# Start tags that may stand in a head; any other one, and any text, begins the body.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Blocks with an empty line before and after them.
 SPACED_BLOCKS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul menu".split())
 # A start tag ends these open elements, unless one of the second group lies in between.
@@ -35,7 +37,6 @@ IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"})),
     "option": ({"option"}, {"select"}),
-    "body": ({"head"}, set()),
 }
 # Nested tables beyond this depth are laid out as plain blocks.
 TABLE_DEPTH = 8
@@ -56,11 +57,14 @@ def parse(html: str) -> Node:
         token = TOKEN.match(html, at)
         at = token.end()
         tag = (token[2] or token[5] or "").lower()
+        closing, markup = token[1] or token[4], not tag and token[0].startswith(("<!", "<?"))
+        if open_[-1].tag == "head" and not closing and not markup and tag not in HEAD_PARTS and token[0].strip():
+            open_.pop()
         if not tag:
-            if not token[0].startswith(("<!", "<?")):
+            if not markup:
                 open_[-1].children.append(unescape(token[0]))
             continue
-        if token[1] or token[4]:
+        if closing:
             _close(open_, {tag}, {"table"} - {tag} if tag != "body" else set())
             continue
         ends, scope = IMPLIED_ENDS.get(tag, (set(), set()))

@@ -86,6 +86,14 @@ def test_page_layout():
     )
 
 
+def test_pages_that_leave_out_head_and_body_tags():
+    shown = lambda page: render(parse(page))
+    assert shown("<head><title>T</title><p>Hello") == "Hello"
+    assert shown("<html><head>\n<meta charset=utf-8><!-- no --><style>p{}</style>Hello <b>you</b>") == "Hello you"
+    assert shown("<head><noscript><img alt=no></noscript><template><p>no</template><link rel=x><body>Hello") == "Hello"
+    assert shown("<head><title>T</title></head>Hello") == "Hello"
+
+
 def test_broken_pages(spark):
     pages = [None, "", "<", "<p", "a < b", "<div>" * 5000 + "deep", "<table><tr><td>" * 300 + "x", "</p></x>t", '<a href="x>y</a>', "<li>" * 50, "<script>never closed"]
     rows = extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")).orderBy("page_id").collect()
