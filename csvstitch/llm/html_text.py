@@ -22,7 +22,7 @@ ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?
 NO_CONTENT = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 INVISIBLE = frozenset("script style title head template noscript iframe noembed noframes datalist audio video canvas object svg math".split())
-BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table ul".split())
+BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table ul #stray".split())
 # Start tags that may stand in a head; any other one, and any text, begins the body.
 HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Blocks with an empty line before and after them.
@@ -32,12 +32,21 @@ IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
-    "td": ({"td", "th"}, {"table"}),
-    "th": ({"td", "th"}, {"table"}),
-    "tr": ({"tr"}, {"table"}),
-    **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"})),
+    "td": ({"td", "th"}, {"table", "template", "noscript"}),
+    "th": ({"td", "th"}, {"table", "template", "noscript"}),
+    "tr": ({"tr"}, {"table", "template", "noscript"}),
+    "table": ({"table"}, {"td", "th", "caption", "template", "noscript"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table", "template", "noscript"})),
     "option": ({"option"}, {"select"}),
 }
+# The elements that a part of a table may stand in.
+SECTIONS = frozenset(("thead", "tbody", "tfoot"))
+TABLE_PARTS = {
+    **dict.fromkeys(("caption", "colgroup", *SECTIONS), {"table"}),
+    "col": {"table", "colgroup"},
+    "tr": {"table", *SECTIONS},
+    **dict.fromkeys(("td", "th"), {"table", "tr", *SECTIONS}),
+}
 # Nested tables beyond this depth are laid out as plain blocks.
 TABLE_DEPTH = 8
 
@@ -62,7 +71,7 @@ def parse(html: str) -> Node:
             open_.pop()
         if not tag:
             if not markup:
-                open_[-1].children.append(unescape(token[0]))
+                _add(open_, unescape(token[0]))
             continue
         if closing:
             _close(open_, {tag}, {"table"} - {tag} if tag != "body" else set())
@@ -71,8 +80,10 @@ def parse(html: str) -> Node:
         if tag in BLOCKS:
             _close(open_, {"p"}, {"td", "th", "li", "div", "table"})
         _close(open_, ends, scope)
+        if tag in TABLE_PARTS:
+            _back_to_table(open_, tag)
         node = Node(tag, {k.lower(): unescape(v.strip("\"'")) for k, v in ATTRIBUTE.findall(token[3] or token[6] or "")})
-        open_[-1].children.append(node)
+        _add(open_, node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
             node.children.append(html[at : end.start() if end else len(html)])
@@ -92,6 +103,43 @@ def _close(open_: list[Node], tags: set[str], scope: set[str]) -> None:
             return
 
 
+def _back_to_table(open_: list[Node], tag: str) -> None:
+    """End what lies between a part of a table and its place there; a cell outside a row gets one."""
+    place = None
+    for k in range(len(open_) - 1, 0, -1):
+        if place is None and open_[k].tag in TABLE_PARTS[tag]:
+            place = k
+        if open_[k].tag == "table":
+            del open_[place + 1 :]
+            if (before := open_[k - 1].children[-2:-1]) and isinstance(before[0], Node) and before[0].tag == "#stray":
+                before[0].tag = "div"
+            if tag in ("td", "th") and open_[-1].tag != "tr":
+                open_.append(Node("tr"))
+                open_[-2].children.append(open_[-1])
+            return
+        if open_[k].tag in ("template", "noscript"):
+            return
+
+
+def _add(open_: list[Node], child: Node | str) -> None:
+    """Put a child into the innermost open element. What a table cannot hold goes into a block before the table."""
+    k = len(open_) - 1
+    if isinstance(child, str) or child.tag not in TABLE_PARTS:
+        while k and (open_[k].tag in SECTIONS or open_[k].tag in ("tr", "colgroup")):
+            k -= 1
+        if open_[k].tag == "table":
+            # An open table is the last child of the element around it.
+            siblings = open_[k - 1].children
+            started = len(siblings) > 1 and isinstance(siblings[-2], Node) and siblings[-2].tag == "#stray"
+            if not started and isinstance(child, str) and not child.strip():
+                return
+            if not started:
+                siblings.insert(-1, Node("#stray"))
+            siblings[-2].children.append(child)
+            return
+    open_[-1].children.append(child)
+
+
 def removed(node: Node) -> bool:
     style = re.sub(r"\s", "", node.attributes.get("style", "")).lower()
     return node.tag in INVISIBLE or "hidden" in node.attributes or "display:none" in style or (node.tag == "input" and node.attributes.get("type", "").lower() == "hidden")

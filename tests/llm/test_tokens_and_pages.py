@@ -94,6 +94,17 @@ def test_pages_that_leave_out_head_and_body_tags():
     assert shown("<head><title>T</title></head>Hello") == "Hello"
 
 
+def test_tables_with_missing_and_stray_tags():
+    shown = lambda page: render(parse(page))
+    assert shown("<table><td>A<td>B</table>") == "A  B"
+    assert shown("<table><tbody><td>A<tr><td>B</table>") == "A\nB"
+    assert shown("<table><tr><form><td>A<td>B</form><tr><b><td>C</table>D") == "A  B\nC\n\nD"
+    assert shown("x<table>one <b>two</b> <i>three</i><tr>four<td>A</td><div>five</div></table>y") == "x\none two three\nfour\nfive\n\nA\n\ny"
+    assert shown("<table><tr><td>A<table><td>B</table>C<td>D</table>") == "A B C  D"
+    assert shown("<table><tr><td>A<template><tr><td>no</template></table>") == "A"
+    assert shown("<table><caption>T<tr><td>A<table></table></table><tr><td>B") == "T\nA\n\nB"
+
+
 def test_broken_pages(spark):
     pages = [None, "", "<", "<p", "a < b", "<div>" * 5000 + "deep", "<table><tr><td>" * 300 + "x", "</p></x>t", '<a href="x>y</a>', "<li>" * 50, "<script>never closed"]
     rows = extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")).orderBy("page_id").collect()
