@@ -21,7 +21,7 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?
 ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 NO_CONTENT = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-INVISIBLE = frozenset("script style title head template noscript iframe noembed noframes datalist audio video canvas object svg math".split())
+INVISIBLE = frozenset("script style title head template noscript iframe noembed noframes datalist audio video canvas object annotation annotation-xml".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table ul #stray".split())
 # Start tags that may stand in a head; any other one, and any text, begins the body.
 HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
@@ -47,15 +47,21 @@ TABLE_PARTS = {
     "tr": {"table", *SECTIONS},
     **dict.fromkeys(("td", "th"), {"table", "tr", *SECTIONS}),
 }
+# Within drawings and formulas, these hold ordinary page content; the tags below them end a drawing that was left open.
+PAGE_WITHIN = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+ENDS_DRAWING = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
+# Parts of a drawing that are not drawn where they stand.
+UNDRAWN = frozenset("defs symbol desc metadata marker mask pattern clippath".split())
 # Nested tables beyond this depth are laid out as plain blocks.
 TABLE_DEPTH = 8
 
 
 class Node:
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "children", "drawn")
 
-    def __init__(self, tag: str, attributes: dict[str, str] | None = None):
-        self.tag, self.attributes, self.children = tag, attributes or {}, []
+    def __init__(self, tag: str, attributes: dict[str, str] | None = None, drawn: bool = False):
+        """``drawn`` marks svg, math and the elements of their own kind."""
+        self.tag, self.attributes, self.children, self.drawn = tag, attributes or {}, [], drawn
 
 
 def parse(html: str) -> Node:
@@ -76,14 +82,19 @@ def parse(html: str) -> Node:
         if closing:
             _close(open_, {tag}, {"table"} - {tag} if tag != "body" else set())
             continue
+        while tag in ENDS_DRAWING and _within_drawing(open_[-1]):
+            open_.pop()
+        drawn = tag in ("svg", "math") or _within_drawing(open_[-1])
         ends, scope = IMPLIED_ENDS.get(tag, (set(), set()))
         if tag in BLOCKS:
             _close(open_, {"p"}, {"td", "th", "li", "div", "table"})
         _close(open_, ends, scope)
         if tag in TABLE_PARTS:
             _back_to_table(open_, tag)
-        node = Node(tag, {k.lower(): unescape(v.strip("\"'")) for k, v in ATTRIBUTE.findall(token[3] or token[6] or "")})
+        node = Node(tag, {k.lower(): unescape(v.strip("\"'")) for k, v in ATTRIBUTE.findall(token[3] or token[6] or "")}, drawn)
         _add(open_, node)
+        if drawn and (token[3] or token[6] or "").endswith("/"):
+            continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
             node.children.append(html[at : end.start() if end else len(html)])
@@ -93,6 +104,11 @@ def parse(html: str) -> Node:
     return root
 
 
+def _within_drawing(node: Node) -> bool:
+    """Whether a child of this node belongs to a drawing or formula, where ``<x/>`` is a whole element."""
+    return node.drawn and node.tag not in PAGE_WITHIN
+
+
 def _close(open_: list[Node], tags: set[str], scope: set[str]) -> None:
     """End the innermost open element of these tags, and all within it, unless the scope ends first."""
     for k in range(len(open_) - 1, 0, -1):
@@ -202,7 +218,17 @@ def render(root: Node, depth: int = 0) -> str:
             continue
         style = re.sub(r"\s", "", node.attributes.get("style", "")).lower()
         visible = "visibility:visible" in style or (visible and "visibility:hidden" not in style)
-        tag = node.tag
+        tag, children = node.tag, node.children
+        if node.drawn:
+            if tag in UNDRAWN or node.attributes.get("display") == "none":
+                continue
+            visible = visible and node.attributes.get("visibility") != "hidden"
+            if tag in ("svg", "g", "switch"):
+                children = [c for c in children if isinstance(c, Node)]
+            elif tag == "mfrac":
+                children = [x for c in children if isinstance(c, Node) for x in (" ", c)]
+            if tag in ("text", "mtd") or (tag == "tspan" and not node.attributes.keys().isdisjoint(("x", "y", "dy"))):
+                page.space = True
         if tag == "br":
             page.gap, page.space = page.gap + 1, False
             continue
@@ -233,8 +259,10 @@ def render(root: Node, depth: int = 0) -> str:
             page_gap_free(page, node)
         elif tag in ("td", "th"):
             page.space = True
+        elif tag == "svg":
+            steps.append(lambda: setattr(page, "space", True))
         todo += steps
-        todo += [(child, visible, literal or tag == "pre") for child in reversed(node.children)]
+        todo += [(child, visible, literal or tag == "pre") for child in reversed(children)]
     return page.text()
 
 

@@ -105,6 +105,16 @@ def test_tables_with_missing_and_stray_tags():
     assert shown("<table><caption>T<tr><td>A<table></table></table><tr><td>B") == "T\nA\n\nB"
 
 
+def test_drawings_and_formulas():
+    shown = lambda page: render(parse(page))
+    assert shown("<p><svg/> Price 5</p><p><math/>six") == "Price 5\n\nsix"
+    assert shown("<p>a<svg><title/><style/><g><path d='M0'/><text x=1>One <tspan>two</tspan></text><text>three</text></g></svg>b") == "a One two three b"
+    assert shown("<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><g display=none><text>no</text></g></svg>yes") == "yes"
+    assert shown("<svg><foreignObject><div/>in<p>side</foreignObject></svg>") == "in\n\nside"
+    assert shown("<svg><path d=M0><p>after") == "after"
+    assert shown("so <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>no</annotation></semantics></math>.") == "so x= 1 2."
+
+
 def test_broken_pages(spark):
     pages = [None, "", "<", "<p", "a < b", "<div>" * 5000 + "deep", "<table><tr><td>" * 300 + "x", "</p></x>t", '<a href="x>y</a>', "<li>" * 50, "<script>never closed"]
     rows = extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")).orderBy("page_id").collect()
