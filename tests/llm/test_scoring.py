@@ -112,3 +112,19 @@ def test_disclosing_words(table):
     assert rows[66].clean == "common [EMAIL]"
     assert [rows[67 + k].clean for k in range(len(ODD))] == ODD
     assert table([]).select(sanitiser(table([]))("text")).count() == 0
+
+
+def test_short_names_far_from_the_entity(table):
+    rng = random.Random(10)
+    filler = lambda n: words(rng, "abcdefghijkl", n)
+    # Made-up letters: a name in the greeting, a number in the signature.
+    texts = [f"Dear Kim, {filler(60)} call +49 30 1234567" for _ in range(4)]
+    # One letter and a copy of it with another ending show nothing about its words.
+    letter = f"Dear Zoe, {filler(60)} call +49 30 7654321 {filler(20)}"
+    texts += [letter, letter, letter + " soon"] + [f"Dear all, {filler(60)} call" for _ in range(300)]
+    docs = table(texts)
+    spans = sanitiser(docs)
+    clean = [r.clean for r in docs.select("doc_id", "text", spans("text").alias("s")).select("doc_id", sanitised("text", "s").alias("clean")).orderBy("doc_id").collect()]
+    assert all("Kim" not in text and "Dear" in text and "[PHONE]" in text for text in clean[:4])
+    assert clean[4] == letter.replace("+49 30 7654321", "[PHONE]")
+    assert clean[7:] == texts[7:]
