@@ -54,7 +54,7 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)")
     sample = marked.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
     # At most sample_rows short rows, so the broadcast has a fixed bound.
-    rows = texts.join(F.broadcast(sample), "id").select("label", _terms("text").alias("terms")).toArrow()
+    rows = texts.join(F.broadcast(sample), "id").select("label", _terms("text").alias("terms"), _patterns("text").alias("patterns")).toArrow()
     truth = rows["label"].to_numpy().astype(float)
     terms = rows["terms"].combine_chunks() if len(rows) else pa.array([], pa.list_(pa.int32()))
     index, first = terms.flatten().to_numpy(), np.concatenate([[0], np.cumsum(terms.value_lengths().to_numpy())])
@@ -68,7 +68,8 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
         counts[votes_cast] = n
     posterior = label_model(counts, truth.mean())
     term_votes = np.bitwise_or.reduceat(np.append(lexicon[index], 0), np.minimum(first[:-1], len(index))) * (np.diff(first) > 0)
-    return scorer(calibrate(train(index, first, posterior[term_votes]), index, first, truth))
+    row_votes = term_votes | rows["patterns"].to_numpy().astype(np.int64) << LEXICONS
+    return scorer(calibrate(train(index, first, posterior[row_votes]), index, first, truth))
 
 
 def _logit(p: float) -> float:
@@ -139,6 +140,11 @@ def pattern_votes(part: Texts) -> np.ndarray:
     return (share((part.data >= 65) & (part.data <= 90)) > 0.1).astype(np.int64) | (share(part.data == 33) > 0.02).astype(np.int64) << 1
 
 
+@F.arrow_udf(T.IntegerType())
+def _patterns(texts: pa.Array) -> pa.Array:
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *map(pattern_votes, slices(texts))]), pa.int32())
+
+
 def label_model(counts: np.ndarray, prior: float, rounds: int = 100) -> np.ndarray:
     """Probability of the hidden label 1 for each combination of votes, given how often each occurs.
 

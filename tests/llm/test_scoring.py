@@ -4,6 +4,7 @@ import math
 import random
 import re
 
+from csvstitch.llm import toxicity
 from csvstitch.llm.language_id import language_detector, learn_profiles
 from csvstitch.llm.personal_data import find_entities, luhn, sanitised, sanitiser
 from csvstitch.llm.quality_rules import judge_quality, surely_below
@@ -37,6 +38,18 @@ def test_toxicity_on_held_out_texts(table):
     assert all(0 <= r.s < 0.7 for r in odd)
 
 
+def test_patterns_vote_on_the_training_rows(table, monkeypatch):
+    targets, train = [], toxicity.train
+    monkeypatch.setattr(toxicity, "train", lambda index, first, target: targets.append(target) or train(index, first, target))
+    rng = random.Random(11)
+    calm = [words(rng, "abcdefghijkl", 40) for _ in range(200)]
+    # Made-up insults, half of them in capitals: same terms, other votes.
+    rude = [f"{words(rng, 'abcdefghijkl', 40)} zorgish" for _ in range(40)]
+    docs = table([*calm, *rude, *(t.upper() for t in rude)], toxic=[0] * 200 + [1] * 80)
+    toxicity_scorer(docs, docs)
+    assert len(set(targets[0].tolist())) == 3
+
+
 def test_toxicity_without_labels(table):
     empty = table([], toxic=[])
     score = toxicity_scorer(empty, empty)
