@@ -29,9 +29,20 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents that share 80 % of their word runs, one stays."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of documents that share 80 % of their word runs, one stays; of repeated rows, too."""
+    columns, again = docs.columns, docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again"))
+    scratch = Scratch(spark, "repeated-rows")
+    again = scratch.keep(again)
+    if again.isEmpty():
+        copies = near_duplicates(docs).where("not kept").select("doc_id")
+        return docs.join(copies, "doc_id", "left_anti").select(columns)
+    repeats = F.col("doc_id").eqNullSafe(F.col("again"))
+    rows = docs.join(again, repeats, "left_anti").unionByName(docs.join(again, repeats, "left_semi").distinct())
+    # An id may have several texts, so each row is judged by its own. Rows without an id stay.
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64(*columns).alias("content")))
+    rows = scratch.keep(rows.withColumn("row", row))
+    copies = near_duplicates(rows, id_col="row").where("not kept").select("row")
+    return rows.join(copies, "row", "left_anti").select(columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -122,6 +122,19 @@ def test_broken_pages(spark):
     assert rows[4].text == "a < b" and rows[5].text == "deep" and rows[6].text == "x" and rows[7].text == "t" and rows[10].text == ""
 
 
+def test_pipeline_judges_near_duplicates_by_row(table):
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    text = lambda: " ".join(str(rng.randrange(10**6)) for _ in range(200))
+    a, b, c, d = (text() for _ in range(4))
+    # Delivered twice: id 1 and a row without id. Id 5 has two texts, one of them nearly that of id 2.
+    docs = table([a, a, b, b + " end", c, d, d], ids=[1, 1, 2, 5, 5, None, None])
+    left = corpus_pipeline.drop_near_duplicates(docs.sparkSession, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, d), (1, a), (2, b), (5, c)]
+
+
 def test_pipeline_on_the_sample_tables(spark, data_dir):
     import corpus_pipeline
 
