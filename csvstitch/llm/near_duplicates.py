@@ -42,7 +42,7 @@ def near_duplicates(
     input row. ``component_id`` is the smallest id that links reach, and
     ``kept`` marks the row that has it. Links hold only after a comparison of
     full sets; a pair at the threshold itself is missed with a probability of
-    ``(1 - s ** 5) ** trees`` at most, about 3 in 10,000 for s = 0.8 and 18 trees.
+    ``(1 - s ** 5) ** trees`` at most, about 8 in 10,000 for s = 0.8 and 18 trees.
 
     Null, empty and blank texts have no set, link with nothing and are kept.
     Rows that repeat an id count as one document. A row without an id is kept
