@@ -18,6 +18,7 @@ from csvstitch.llm.quality_rules import judge_quality
 from csvstitch.llm.repeated_lines import drop_repeated_lines
 from csvstitch.llm.token_counts import token_counter
 from csvstitch.llm.toxicity import toxicity_scorer
+from csvstitch.llm.vector_search import nearest
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -118,3 +119,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with cutoffs that spare good documents of every language."""
     judged = judge_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
     return judged.select("doc_id", *[f"stats.{s}" for s in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")], "base_failed", "kept")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    near = nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+    return near.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
