@@ -15,6 +15,7 @@ from csvstitch.llm.near_duplicates import near_duplicates
 from csvstitch.llm.packing import pack
 from csvstitch.llm.personal_data import KINDS, entity_spans, sanitiser
 from csvstitch.llm.quality_rules import judge_quality
+from csvstitch.llm.ranked_search import ranked_search
 from csvstitch.llm.repeated_lines import drop_repeated_lines
 from csvstitch.llm.token_counts import token_counter
 from csvstitch.llm.toxicity import toxicity_scorer
@@ -125,3 +126,9 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     near = nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
     return near.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match the words of each benchmark item best."""
+    found = ranked_search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
