@@ -14,9 +14,11 @@ from csvstitch.llm.language_id import language_detector, learn_profiles
 from csvstitch.llm.near_duplicates import near_duplicates
 from csvstitch.llm.packing import pack
 from csvstitch.llm.personal_data import KINDS, entity_spans, sanitiser
+from csvstitch.llm.prefix_trie import branch, prefix_trie, turn_sequences
 from csvstitch.llm.quality_rules import judge_quality
 from csvstitch.llm.ranked_search import ranked_search
 from csvstitch.llm.repeated_lines import drop_repeated_lines
+from csvstitch.llm.storage import Scratch
 from csvstitch.llm.token_counts import token_counter
 from csvstitch.llm.toxicity import toxicity_scorer
 from csvstitch.llm.vector_search import nearest
@@ -132,3 +134,10 @@ def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifty documents that match the words of each benchmark item best."""
     found = ranked_search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of conversations that branch off the first one of their hundred after up to five turns."""
+    conv = F.col("conv_id")
+    told = Scratch(spark, "conversations").keep(turn_sequences(_table(spark, tables_dir, "conversations")))
+    return prefix_trie(branch(told, conv - conv % 100, F.crc32(conv.cast("string").cast("binary")) % 6))
