@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 from .functions import codec
 from .functions.records import by_column, well_formed
 from .jobs import read_table
+from .operators.matching import files_under
 from .plans.sizing import join_checked
 from .session import fresh_dir
 from .sources.objects import attach_content, inspect_objects, live_files, object_lines
@@ -32,7 +33,7 @@ def export_records(objects: DataFrame, feeds: DataFrame) -> DataFrame:
     record and values.
     """
     feeds = feeds.select("feed_id", "bucket", "prefix", "column_names")
-    under = join_checked(live_files(objects), feeds, ["bucket"]).where(F.col("name").startswith(F.col("prefix")))
+    under = files_under(feeds, live_files(objects))
     shards = under.where(F.substr("name", F.length("prefix") + 1).rlike(SHARD))
     opened = attach_content(objects, shards).select("feed_id", "bucket", "name", "column_names", "content")
     return opened.mapInArrow(_parse, "feed_id int, bucket string, name string, record bigint, values array<string>, problem string")

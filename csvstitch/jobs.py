@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from .functions import codec
 from .functions.text import WS, is_header_copy, strip_whitespace
 from .operators.header import discover_headers, resolve_headers
-from .operators.matching import match_files
+from .operators.matching import files_under, match_files
 from .operators.requests import as_merge_requests, effective_requests
 from .plans import folders
 from .plans.batch import PUBLISHED, merge_requests
@@ -343,9 +343,7 @@ def _feed_files(spark, tables_dir):
     feeds = read_table(spark, tables_dir, "feeds").select(
         "feed_id", "bucket", "prefix", F.array_join("column_names", ",").alias("declared")
     )
-    files = live_files(objects)
-    under = join_checked(files, feeds, ["bucket"], "inner").where(F.col("name").startswith(F.col("prefix")))
-    return objects, under
+    return objects, files_under(feeds, live_files(objects))
 
 
 def preflight_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:

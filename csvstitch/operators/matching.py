@@ -17,6 +17,7 @@ from ..functions.patterns import (
     candidate_prefix,
     candidate_suffix,
     folder_anchors,
+    literal_dir,
     match_anchor,
     pattern_regex,
 )
@@ -40,6 +41,11 @@ def match_files(requests: DataFrame, files: DataFrame) -> DataFrame:
     return pairs.where(F.expr("name rlike _regex")).drop("_regex")
 
 
+def files_under(owners: DataFrame, files: DataFrame) -> DataFrame:
+    """Pairs (owner, file) of one bucket where the file's name starts with the owner's ``prefix``."""
+    return _pairs(owners, files, literal_dir(F.col("prefix"))).where(F.col("name").startswith(F.col("prefix")))
+
+
 def list_candidates(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Pairs (request, candidate file) for header discovery.
 
@@ -51,8 +57,7 @@ def list_candidates(requests: DataFrame, files: DataFrame) -> DataFrame:
     reqs = requests.withColumn("_prefix", candidate_prefix(F.col("input_pattern"))).withColumn(
         "_suffix", candidate_suffix(F.col("input_pattern"))
     )
-    anchor = F.substr(F.col("_prefix"), F.lit(1), F.length("_prefix") - F.length(F.substring_index("_prefix", "/", -1)))
-    pairs = _pairs(reqs, files, anchor)
+    pairs = _pairs(reqs, files, literal_dir(F.col("_prefix")))
     keep = F.col("name").startswith(F.col("_prefix")) & F.col("name").endswith(F.col("_suffix")) & (F.col("size") > 0)
     return pairs.where(keep).drop("_prefix", "_suffix")
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Largest measured side, in bytes, that adaptive execution may broadcast.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Stored bytes of a table that may be broadcast; in memory it takes a few times as much.
+BROADCAST_MAX_STORED = BROADCAST_MAX_BYTES // 4
 
 
 def configure_joins(spark: SparkSession) -> None:
@@ -34,3 +37,13 @@ def join_checked(big: DataFrame, small: DataFrame, on: Sequence[str] | object, h
     """
     configure_joins(big.sparkSession)
     return big.join(small, on, how)
+
+
+def join_written(big: DataFrame, written: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join ``big`` with a table just written, whose stored size is known.
+
+    Up to 16 MB the table is broadcast, so that ``big`` is joined where it is
+    read. A larger one is joined by a shuffle of both.
+    """
+    stored = int(written._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return big.join(F.broadcast(written), on) if stored <= BROADCAST_MAX_STORED else join_checked(big, written, on)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .functions.codec import members_of
 from .jobs import read_table
-from .operators.matching import match_files
+from .operators.matching import files_under, match_files
 from .operators.requests import as_merge_requests, effective_requests
 from .plans.batch import PUBLISHED, merge_requests
 from .plans.sizing import join_checked
@@ -108,9 +108,8 @@ def retention_sweep(spark: SparkSession, tables_dir: str, at: datetime | None =
     objects = read_table(spark, tables_dir, "objects")
     files = live_files(objects)
     now = F.lit(at) if at else F.lit(objects.agg(F.max("created_at")).first()[0])
-    feeds = read_table(spark, tables_dir, "feeds").where("retention_days is not null").select("feed_id", F.col("bucket").alias("feed_bucket"), "prefix", "retention_days")
-    under = (F.col("bucket") == F.col("feed_bucket")) & F.col("name").startswith(F.col("prefix"))
-    expired = join_checked(files, feeds, under).where(F.col("created_at") + F.make_dt_interval(days=F.col("retention_days")) < now)
+    feeds = read_table(spark, tables_dir, "feeds").where("retention_days is not null").select("feed_id", "bucket", "prefix", "retention_days")
+    expired = files_under(feeds, files).where(F.col("created_at") + F.make_dt_interval(days=F.col("retention_days")) < now)
 
     reqs = effective_requests(read_table(spark, tables_dir, "merge_jobs")).select("request_id", "submitted_at", "bucket", F.concat("output_prefix", F.lit(OUTPUT_SUFFIX)).alias("name"))
     whole = merge_members_report(spark, tables_dir).where("members is not null").select("bucket", "name", "publication_id")

@@ -16,6 +16,7 @@ import gzip
 import os
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 
@@ -26,11 +27,11 @@ def arrow_fs(path: str):
     """``(filesystem, inner path)`` for a Spark-style path, via ``pyarrow.fs``."""
     from pyarrow import fs as pafs
 
-    if "://" not in path:
-        if path.startswith("file:"):
-            path = "/" + path[len("file:") :].lstrip("/")
-        return pafs.LocalFileSystem(), path
-    return pafs.FileSystem.from_uri(path)
+    if path.startswith("file:"):
+        path = "/" + path[len("file:") :].lstrip("/")
+    place, separator, rest = path.partition("://")
+    # Spark's paths are plain text, while a URI has special characters encoded.
+    return pafs.FileSystem.from_uri(place + separator + quote(rest)) if separator else (pafs.LocalFileSystem(), path)
 
 
 def part_files(fs, folder: str) -> list[str]:

@@ -1,9 +1,8 @@
 """Driver-side file-system access through Hadoop's FileSystem API.
 
-Listing folders, reading a few leading bytes and removing a run's own
-staging folders; works on any file system Spark is configured for. Object
-bytes are copied by executor tasks (:mod:`csvstitch.sinks.publish`), never
-here.
+Looking up single paths, reading a few leading bytes and removing a run's own
+staging folders; works on any file system Spark is configured for. Folders are
+listed and object bytes copied by executor tasks, never here.
 """
 
 from __future__ import annotations
@@ -32,27 +31,6 @@ class Store:
         path = self._path(p)
         return bool(self.fs.exists(path)) and bool(self.fs.getFileStatus(path).isDirectory())
 
-    def files(self, folder: str) -> list[str]:
-        """Data files directly in ``folder``, sorted; Spark's marker files excluded."""
-        path = self._path(folder)
-        if not self.fs.exists(path):
-            return []
-        out = []
-        for st in self.fs.listStatus(path):
-            name = st.getPath().getName()
-            if st.isFile() and not name.startswith(("_", ".")):
-                out.append(st.getPath().toString())
-        return sorted(out)
-
-    def list_tree(self, root: str) -> list[tuple[str, int]]:
-        """Every file below ``root`` with its size, hidden names included."""
-        it = self.fs.listFiles(self._path(root), True)
-        out = []
-        while it.hasNext():
-            st = it.next()
-            out.append((st.getPath().toUri().getPath(), int(st.getLen())))
-        return out
-
     def delete_own(self, p: str) -> None:
         """Remove a folder this process created in the same run."""
         path = self._path(p)

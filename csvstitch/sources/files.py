@@ -1,14 +1,15 @@
-"""Gzip CSV shards on a file system (local, HDFS, or any Hadoop file system).
+"""Gzip CSV shards on a file system (local, HDFS, S3 or GCS).
 
 The pattern follows the Matches rules of :mod:`csvstitch.functions.patterns`.
-Files are listed once, recursively under the pattern's literal folder, and
-then split in two groups:
+Folders below the pattern's literal part are listed by tasks, level by level,
+and paths stay in a DataFrame. The files are then read in two ways:
 
 * ordinary names ending in ``.gz`` go to Spark's native text scan, which
-  streams and decompresses in the JVM, one task per file;
+  streams and decompresses in the JVM, one task per file; the scan is given
+  the folder and the pattern, and opens only files whose path matches;
 * names Spark's file index would skip (``_x``, ``.x``) or not decompress
-  (no ``.gz`` ending) go to a fallback reader: a ``mapInArrow`` task per
-  file that reads the bytes and uses the same decoder as the object store.
+  (no ``.gz`` ending) go to a fallback reader: ``mapInArrow`` tasks that
+  read the bytes and use the same decoder as the object store.
 
 Both give one row per line; nothing is parsed as CSV.
 """
@@ -16,16 +17,21 @@ Both give one row per line; nothing is parsed as CSV.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.patterns import DEFAULT_SUFFIX, glob_to_regex
+from ..session import fresh_dir
+from ..sinks.publish import arrow_fs
 from ..sinks.store import Store
 from .objects import decode_objects
 
-_MANIFEST = T.StructType([T.StructField("path", T.StringType()), T.StructField("size", T.LongType())])
+_ENTRY = "path STRING, size BIGINT, is_folder BOOLEAN"
+# A path segment that starts with "_" or ".", other than "." and "..".
+_HIDDEN = r"(^|/)(_|\.(?!\.?(/|$)))"
 
 
 def _split_pattern(pattern: str) -> tuple[str, str]:
@@ -35,16 +41,36 @@ def _split_pattern(pattern: str) -> tuple[str, str]:
     return root, pattern
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal paths out to many tasks; each stands for far more work than its few bytes suggest."""
+    spark = rows.sparkSession
+    return rows.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism), "path")
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    from pyarrow import fs as pafs
+
+    for batch in batches:
+        for folder in batch.column("path").to_pylist():
+            fs, inner = arrow_fs(folder)
+            found = fs.get_file_info(pafs.FileSelector(inner, allow_not_found=True))
+            folders = [f.type == pafs.FileType.Directory for f in found]
+            paths = [f"{folder}{f.base_name}" + "/" * is_folder for f, is_folder in zip(found, folders)]
+            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array([f.size for f in found], pa.int64()), pa.array(folders, pa.bool_())], ["path", "size", "is_folder"])
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` with its size: ``path, size`` (hidden names included).
+    """Every file below the folder ``root`` with its size: ``path, size`` (hidden names included).
 
-    Paths start with the scheme and host that ``root`` names, if any, so that they
-    compare with patterns written the same way.
+    Paths begin with ``root`` as it is written. A folder that does not exist has no files.
     """
-    store = Store(spark, root)
-    place = re.match(r"(?:[A-Za-z][A-Za-z0-9+.-]*://[^/]*)?", root)[0]
-    rows = [(place + path, size) for path, size in store.list_tree(root)] if store.exists(root) else []
-    return spark.createDataFrame(rows, _MANIFEST)
+    listing, levels = fresh_dir(spark, "listing"), []
+    folders = spark.createDataFrame([(root,)], "path STRING")
+    while not levels or not folders.isEmpty():
+        levels.append(f"{listing}/{len(levels)}")
+        (_spread(folders) if len(levels) > 1 else folders).mapInArrow(_list_folders, _ENTRY).write.parquet(levels[-1])
+        folders = spark.read.schema(_ENTRY).parquet(levels[-1]).where("is_folder").select("path")
+    return spark.read.schema(_ENTRY).parquet(*levels).where("not is_folder").select("path", "size")
 
 
 def resolve_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -82,46 +108,53 @@ def read_lines(spark: SparkSession, pattern: str, with_path: bool = False) -> Da
     that is not complete gzip or not valid UTF-8 fails the job; so does a
     pattern that matches nothing.
     """
-    files = resolve_files(spark, pattern).collect()
-    if not files:
+    files = resolve_files(spark, pattern)
+    native = _is_native(F.col("path"))
+    n_native, n_other = files.agg(F.count_if(native), F.count_if(~native)).first()
+    if not n_native + n_other:
         raise FileNotFoundError(f"no file matches {pattern!r}")
-    native = [r.path for r in files if _native_name(r.path)]
-    other = [r.path for r in files if not _native_name(r.path)]
     parts = []
-    if native:
-        df = spark.read.option("lineSep", "\n").text([_escape(p) for p in native])
-        value = F.validate_utf8("value")
-        value = F.when(value.endswith("\r"), F.regexp_replace(value, "\r\\z", "")).otherwise(value)
-        parts.append(df.select(F.col("_metadata.file_path").alias("path"), value.alias("value")))
-    if other:
-        parts.append(_fallback_lines(spark, other))
+    if n_native:
+        parts.append(_native_lines(spark, pattern))
+    if n_other:
+        parts.append(_fallback_lines(files.where(~native)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out if with_path else out.select("value")
 
 
-def _native_name(path: str) -> bool:
-    segs = path.split("/")
-    return segs[-1].endswith(".gz") and not any(s[:1] in ("_", ".") for s in segs if s not in ("", ".", ".."))
-
+def _is_native(path: Column) -> Column:
+    return path.endswith(".gz") & ~path.rlike(_HIDDEN)
 
-def _fallback_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    listing = spark.createDataFrame([(p,) for p in paths], "path STRING").repartition(len(paths))
 
-    def read(batches):
-        import pyarrow as pa
-        from pyarrow import fs as pafs
+def _native_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Lines of the matching files that Spark's text source can read.
 
+    The condition on the path is a condition on whole files, so Spark drops the
+    others when it plans the scan and never opens them.
+    """
+    root, _ = _split_pattern(pattern)
+    df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(_escape(root))
+    # Spark gives paths in URL encoding, but with "+" as it is.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    local = lambda p: re.sub("^file:(//)?", "", p)
+    matching = F.regexp_replace(path, "^file:(//)?", "")
+    df = df.where(matching.rlike(glob_to_regex(local(pattern))) & _is_native(matching))
+    value = F.validate_utf8("value")
+    value = F.when(value.endswith("\r"), F.regexp_replace(value, "\r\\z", "")).otherwise(value)
+    return df.select(F.col("_metadata.file_path").alias("path"), value.alias("value"))
+
+
+def _fallback_lines(files: DataFrame) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents = []
-            for p in batch.column("path").to_pylist():
-                fs, inner = pafs.FileSystem.from_uri(p if "://" in p else "file://" + p)
+            for path in batch.column("path").to_pylist():
+                fs, inner = arrow_fs(path)
                 with fs.open_input_stream(inner, compression=None) as f:
-                    contents.append(f.readall())
-            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(contents, pa.binary())], ["path", "content"])
+                    yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([f.readall()], pa.binary())], ["path", "content"])
 
-    raw = listing.mapInArrow(read, "path STRING, content BINARY")
+    raw = _spread(files.select("path")).mapInArrow(read, "path STRING, content BINARY")
     lines = decode_objects(raw, ["path"], lines=True, strict=True).where(F.col("line_number") > 0)
     # Spark's line reader drops a byte-order mark at the start of a file; do the same here.
     first_bom = (F.col("line_number") == 1) & F.col("value").startswith("\ufeff")

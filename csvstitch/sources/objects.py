@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import codec
-from ..plans.sizing import join_checked
+from ..plans.sizing import join_checked, join_written
 from ..session import fresh_dir
 
 KEY = ["bucket", "name", "generation"]
@@ -59,30 +59,26 @@ def live_files(objects: DataFrame) -> DataFrame:
 def attach_content(objects: DataFrame, wanted: DataFrame, prefix_bytes: int | None = None) -> DataFrame:
     """Join the stored bytes to ``wanted`` rows, which hold at least ``KEY``.
 
-    The distinct wanted keys are written first. Their size is then known to the
-    planner, which can filter the inventory right after its scan, before
-    any content is shuffled. What is left is de-duplicated, so repeated
-    inventory rows do not double an object's lines.
+    ``objects`` is the inventory as read from its files. One stored row is chosen
+    for each wanted object first, from the small columns and the rows' places in
+    those files, and written with the wanted columns. The contents are then
+    picked out by place, in the task that reads them: they are not shuffled, and
+    repeated inventory rows do not double an object's lines. (If the chosen rows
+    take over 16 MB, contents are shuffled once.)
 
     With ``prefix_bytes``, ``content`` holds only that many leading stored
-    bytes and ``stored_bytes`` the full stored length. The cut happens right
-    after the scan, so readers that need only an object's start (header
-    discovery) shuffle a bounded prefix per object instead of the object.
+    bytes and ``stored_bytes`` the full stored length.
     """
     spark = objects.sparkSession
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    stored = objects.select(*KEY, F.struct(*place).alias("_place")).groupBy(*KEY).agg(F.min("_place").alias("_place"))
     listed = fresh_dir(spark, "wanted")
-    wanted.select(*KEY).distinct().write.parquet(listed)
-    keys = spark.read.parquet(listed)
-    if prefix_bytes is None:
-        content = objects.select(*KEY, "content")
-    else:
-        content = objects.select(
-            *KEY,
-            F.substring("content", 1, prefix_bytes).alias("content"),
-            F.octet_length("content").cast("bigint").alias("stored_bytes"),
-        )
-    picked = join_checked(content, keys, KEY, "left_semi").dropDuplicates(KEY)
-    return join_checked(picked, wanted, KEY, "inner")
+    join_checked(wanted, stored, KEY).select(*wanted.columns, "_place.*").write.parquet(listed)
+    content = [F.col("content")]
+    if prefix_bytes is not None:
+        content = [F.substring("content", 1, prefix_bytes).alias("content"), F.octet_length("content").cast("bigint").alias("stored_bytes")]
+    picked = join_written(objects.select(*place, *content), spark.read.parquet(listed), ["_file", "_row"])
+    return picked.drop("_file", "_row")
 
 
 def _decode_schema(keys: Sequence[T.StructField], lines: bool) -> T.StructType:

@@ -32,7 +32,8 @@ def test_many_members_take_linear_time():
         return time.process_time() - start
 
     seconds(1000)
-    assert seconds(16000) < 20 * seconds(4000) / 4
+    # The best of several runs, as other work on the machine slows some of them down.
+    assert min(seconds(16000) for _ in range(5)) < 20 * min(seconds(4000) for _ in range(5)) / 4
 
 
 def test_invalid_bytes_in_a_long_line():
@@ -69,14 +70,26 @@ def test_events_stored_as_a_folder(spark, data_dir, scratch, job):
     assert want and sorted(map(str, job(spark, scratch).collect())) == want
 
 
-def test_unwanted_objects_go_before_content_is_shuffled(spark, data_dir):
+def test_contents_are_not_shuffled(spark, data_dir):
     from csvstitch.sources.objects import attach_content, live_files
 
-    objects = spark.read.parquet(f"{data_dir}/sf0.001/objects.parquet")
-    opened = attach_content(objects, live_files(objects).limit(5))
+    objects = spark.read.parquet(f"{data_dir}/odd/objects.parquet")
+    opened = attach_content(objects, live_files(objects)).select("bucket", "name", "generation", "content")
     plan = opened._jdf.queryExecution().executedPlan().toString()
-    above_scan = plan[: plan.rindex("content#")].rsplit("Exchange hashpartitioning(bucket", 1)
-    assert "LeftSemi" in plan and "BroadcastHashJoin" in above_scan[-1]
+    assert "content#" in plan and "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+    rows = opened.collect()
+    want = {(r.bucket, r.name, r.generation): bytes(r.content) for r in objects.collect()}
+    assert len(rows) == len({(r.bucket, r.name) for r in rows}) == live_files(objects).count()
+    assert all(want[r.bucket, r.name, r.generation] == r.content for r in rows)
+
+
+def test_large_request_tables_shuffle_contents_once(spark, data_dir, monkeypatch):
+    from csvstitch.plans import sizing
+    from csvstitch.sources.objects import attach_content, live_files
+
+    monkeypatch.setattr(sizing, "BROADCAST_MAX_STORED", 0)
+    objects = spark.read.parquet(f"{data_dir}/odd/objects.parquet")
+    assert attach_content(objects, live_files(objects)).select("content").count() == live_files(objects).count()
 
 
 @pytest.mark.parametrize(("job", "cols"), [(jobs.daily_folder_outcomes, ["bucket", "folder"]), (jobs.tenant_backfill_outcomes, ["bucket", "feed", "tenant"])])

@@ -60,6 +60,17 @@ def test_read_lines_keeps_every_line(spark, shards):
     assert got == want
 
 
+def test_only_matching_files_are_opened(spark, scratch):
+    put(scratch, "in/a+b c%41/é{1}.csv.gz", gz("x\n"))
+    put(scratch, "in/a+b c%41/deeper/y.csv.gz", gz("y\n"))
+    put(scratch, "in/a+b c%41/damaged.csv.gz", b"not gzip")
+    put(scratch, "in/a+b c%41/_hidden/z.csv.gz", gz("z\n"))
+    assert [r.value for r in read_lines(spark, f"{scratch}/in/a+b c%41/é*.csv.gz").collect()] == ["x"]
+    assert sorted(r.value for r in read_lines(spark, f"file://{scratch}/in/**/?.csv.gz").collect()) == ["y", "z"]
+    with pytest.raises(FileNotFoundError):
+        read_lines(spark, f"{scratch}/nowhere/*.csv.gz")
+
+
 def test_misnamed_file_is_read_as_gzip(spark, shards):
     assert [r.value for r in read_lines(spark, f"{shards}/*.dat").collect()] == ["12,k,12"]
 
