@@ -8,6 +8,7 @@ markers, and table cells in aligned columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 from csvstitch.llm.storage import prepare
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>|[^<]+|<""", re.S)
+# What follows the last ">" of a page, where no tag ends; with the groups of TOKEN, all empty.
+TAIL = re.compile(r"(?:<[!?].*|(?:[^<]|<(?![!?]))+)()()()()()()", re.S)
 ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 NO_CONTENT = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
@@ -64,12 +67,33 @@ class Node:
         self.tag, self.attributes, self.children, self.drawn = tag, attributes or {}, [], drawn
 
 
+class Open(list):
+    """The open elements from the root to the innermost, and how many there are of each tag."""
+
+    def __init__(self, root: Node):
+        super().__init__([root])
+        self.tags = Counter([root.tag])
+
+    def append(self, node: Node) -> None:
+        super().append(node)
+        self.tags[node.tag] += 1
+
+    def pop(self) -> Node:
+        node = super().pop()
+        self.tags[node.tag] -= 1
+        return node
+
+    def __delitem__(self, which: slice) -> None:
+        self.tags.subtract(node.tag for node in self[which])
+        super().__delitem__(which)
+
+
 def parse(html: str) -> Node:
     """The page as a tree of nodes and strings. Unclosed and stray tags are mended."""
     root = Node("html")
-    open_, at = [root], 0
+    open_, at, last_end = Open(root), 0, html.rfind(">")
     while at < len(html):
-        token = TOKEN.match(html, at)
+        token = (TOKEN if at <= last_end else TAIL).match(html, at)
         at = token.end()
         tag = (token[2] or token[5] or "").lower()
         closing, markup = token[1] or token[4], not tag and token[0].startswith(("<!", "<?"))
@@ -109,8 +133,10 @@ def _within_drawing(node: Node) -> bool:
     return node.drawn and node.tag not in PAGE_WITHIN
 
 
-def _close(open_: list[Node], tags: set[str], scope: set[str]) -> None:
+def _close(open_: Open, tags: set[str], scope: set[str]) -> None:
     """End the innermost open element of these tags, and all within it, unless the scope ends first."""
+    if not any(open_.tags[tag] for tag in tags):
+        return
     for k in range(len(open_) - 1, 0, -1):
         if open_[k].tag in tags:
             del open_[k:]
@@ -119,8 +145,10 @@ def _close(open_: list[Node], tags: set[str], scope: set[str]) -> None:
             return
 
 
-def _back_to_table(open_: list[Node], tag: str) -> None:
+def _back_to_table(open_: Open, tag: str) -> None:
     """End what lies between a part of a table and its place there; a cell outside a row gets one."""
+    if not open_.tags["table"]:
+        return
     place = None
     for k in range(len(open_) - 1, 0, -1):
         if place is None and open_[k].tag in TABLE_PARTS[tag]:

@@ -77,7 +77,7 @@ def byte_ranks(folder: str | None = None) -> bytes:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences of 1,024 tokens; pieces are named by a checksum of their tokens."""
-    pieces = pack(_table(spark, tables_dir, "documents"), byte_ranks())
+    pieces = pack(_table(spark, tables_dir, "documents"), byte_ranks(), max_segments=1024)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -9,6 +9,7 @@ room that is left, by dot product. Where no whole piece fits, it cuts one.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from csvstitch.llm.storage import prepare
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# White space, as the vocabulary's pattern sees it, in runs that the pattern search cannot take whole.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 # Pieces among which a task chooses.
 POOL = 512
 
@@ -35,9 +38,17 @@ def encoder(ranks: bytes, special: bool = True) -> Callable[[str], np.ndarray]:
     table = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
     encoding = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
 
+    def part(text: str) -> list[int]:
+        return encoding.encode(text, allowed_special="all") if special and END_OF_TEXT in text else encoding.encode_ordinary(text)
+
     def encode(text: str) -> np.ndarray:
-        ids = encoding.encode(text, allowed_special="all") if special and END_OF_TEXT in text else encoding.encode_ordinary(text)
-        return np.array(ids, np.uint32)
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # A run is encoded by itself, but for its last character if a word follows.
+            end = run.end() - (run.end() < len(text))
+            ids += part(text[at : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+            at = end
+        return np.array(ids + part(text[at:]), np.uint32)
 
     return encode
 

@@ -105,26 +105,31 @@ def rule_values(stats: str = "stats") -> dict[str, Column]:
     }
 
 
-def chosen_cutoffs(good: DataFrame, stratum: str, max_rejected: float = 0.02, confidence: float = 0.95) -> dict[str, dict[str, float]]:
-    """Cutoffs by stratum and rule, from the ``stats`` of documents labelled good.
+def _level(value: Column) -> Column:
+    """A share as a whole number of steps. Cutoffs are chosen and applied on these, so that both see the same documents."""
+    return F.floor(value * LEVELS + 1e-9).cast("int")
+
+
+def chosen_cutoffs(good: DataFrame, stratum: str, max_rejected: float = 0.02, confidence: float = 0.95) -> dict[str, dict[str, int]]:
+    """Cutoffs by stratum and rule, in steps of 1/200, from the ``stats`` of documents labelled good.
 
     With the given confidence, all rules together reject at most ``max_rejected`` of the
     good documents in every stratum. A stratum with too few labels for
     such a promise gets no cutoff, and its documents all stay.
     """
     rules = rule_values()
-    levels = F.array(*[F.struct(F.lit(name).alias("rule"), F.floor(value * LEVELS).cast("int").alias("level")) for name, value in rules.items()])
+    levels = F.array(*[F.struct(F.lit(name).alias("rule"), _level(value).alias("level")) for name, value in rules.items()])
     # At most LEVELS + 1 counts for each stratum and rule.
     counts: dict[tuple[str, str], np.ndarray] = {}
     for row in good.select(F.col(stratum).alias("stratum"), F.inline(levels)).groupBy("stratum", "rule", "level").count().toLocalIterator():
         counts.setdefault((row["stratum"], row["rule"]), np.zeros(LEVELS + 1, np.int64))[row["level"]] = row["count"]
-    out: dict[str, dict[str, float]] = {}
+    out: dict[str, dict[str, int]] = {}
     for (where, rule), found in counts.items():
         n, cutoff = int(found.sum()), None
         for level in range(LEVELS, 0, -1):
             if not surely_below(int(found[level:].sum()), n, max_rejected / len(rules), (1 - confidence) / len(counts)):
                 break
-            cutoff = level / LEVELS
+            cutoff = level
         if cutoff is not None:
             out.setdefault(where, {})[rule] = cutoff
     return out
@@ -154,6 +159,6 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang",
     good = labels.where(F.col(label_col) == 1).select(F.col(id_col).alias("id")).distinct()
     cutoffs = chosen_cutoffs(measured.where(~failed).join(good, "id", "left_semi"), "stratum", **promise)
     rules = rule_values()
-    breaks = [(F.col("stratum") == where) & (rules[rule] >= cutoff) for where, own in sorted(cutoffs.items()) for rule, cutoff in sorted(own.items())]
+    breaks = [(F.col("stratum") == where) & (_level(rules[rule]) >= cutoff) for where, own in sorted(cutoffs.items()) for rule, cutoff in sorted(own.items())]
     rejected = reduce(Column.__or__, breaks, F.lit(False))
     return measured.select(F.col("id").alias(id_col), "stats", failed.alias("base_failed"), (~failed & ~rejected).alias("kept"))

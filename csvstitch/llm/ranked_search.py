@@ -34,6 +34,8 @@ BLOCK_BITS = 1 << 23
 MOST_DOCUMENTS = 4096
 # Documents whose bounds are summed at once.
 TILE = 256
+# Most documents whose keys, of 16 bytes, are broadcast.
+BROADCAST_DOCUMENTS = 1 << 20
 # Distinct words that are searched for at once; more queries take further passes.
 QUERY_WORDS = 1 << 16
 
@@ -301,4 +303,7 @@ def _search(docs: DataFrame, queries: Queries, k: int, scratch: Scratch) -> Data
     copies = Window.partitionBy("query", "digest").orderBy("id")
     open_ = _promising(index, queries, scoring, k, needed).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k)
     open_ = scratch.keep(open_.select("id", "digest").distinct())
+    if open_.count() <= BROADCAST_DOCUMENTS:
+        # Then the texts are scored where they are read, and not shuffled.
+        open_ = F.broadcast(open_)
     return _score(docs.join(open_, ["id", "digest"], "left_semi"), queries, scoring, k)

@@ -32,37 +32,39 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 25, sure_words: int =
     are compared without the white space around them.
 
     Null and empty texts stay as they are, and so do rows without an id. Rows that
-    repeat an id count as one document. A text of which nothing is left becomes empty.
+    repeat an id and its text count as one document. Different texts with the same
+    id are documents of their own. A text of which nothing is left becomes empty.
     """
     runs = repeated_runs(docs, min_words, sure_words, id_col, text_col)
-    own = runs.select(F.col("id").alias("__runs_id"), F.col("runs").alias("__runs"))
-    joined = docs.join(own, docs[id_col] == own["__runs_id"], "left")
+    own = runs.select(F.col("id").alias("__runs_id"), F.col("digest").alias("__runs_digest"), F.col("runs").alias("__runs"))
+    joined = docs.join(own, (docs[id_col] == own["__runs_id"]) & (F.xxhash64(docs[text_col]) == own["__runs_digest"]), "left")
     text = F.when(F.col("__runs").isNull(), docs[text_col]).otherwise(_cut(docs[text_col], F.col("__runs")))
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 25, sure_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The lines to delete: ``id`` and ``runs``, an array of (first, last) line numbers from 0."""
+    """The lines to delete of each text: ``id``, ``digest`` (the text's ``xxhash64``) and ``runs``, an array of (first, last) line numbers from 0."""
     prepare(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    schema = T.StructType([T.StructField("id", texts.schema["id"].dataType), *(T.StructField(c, t) for c, t in (("hash", T.LongType()), ("first", T.IntegerType()), ("last", T.IntegerType())))])
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text")).where("id is not null and text is not null")
+    schema = T.StructType([T.StructField("id", texts.schema["id"].dataType), *(T.StructField(c, t) for c, t in (("digest", T.LongType()), ("hash", T.LongType()), ("first", T.IntegerType()), ("last", T.IntegerType())))])
     places = texts.mapInArrow(_fingerprinter(min_words, sure_words), schema)
-    earliest = places.groupBy("hash").agg(F.min(F.struct("id", "first")).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    later = places.join(earliest, "hash").where(F.struct("id", "first") > F.col("earliest"))
-    return later.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    earliest = places.groupBy("hash").agg(F.min(F.struct("id", "digest", "first")).alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    later = places.join(earliest, "hash").where(F.struct("id", "digest", "first") > F.col("earliest"))
+    return later.groupBy("id", "digest").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
 def _fingerprinter(min_words: int, sure_words: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, hashes, firsts, lasts = [], [], [], []
-            for row, text in enumerate(batch.column(1).to_pylist()):
+            for row, text in enumerate(batch.column(2).to_pylist()):
                 for value, first, last in fingerprints(text, min_words, sure_words):
                     rows.append(row)
                     hashes.append(value)
                     firsts.append(first)
                     lasts.append(last)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int32())), pa.array(hashes, pa.int64()), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())], ["id", "hash", "first", "last"])
+            own = [batch.column(k).take(pa.array(rows, pa.int32())) for k in range(2)]
+            yield pa.RecordBatch.from_arrays([*own, pa.array(hashes, pa.int64()), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())], ["id", "digest", "hash", "first", "last"])
 
     return read
 

@@ -84,6 +84,14 @@ def test_repeated_lines(table):
         assert rows[len(ODD) + k].replace("\n\n", "\n") == (texts[len(ODD) + k] if k < 3 else "\n".join(lines)).replace("\n\n", "\n")
 
 
+def test_texts_that_share_an_id_keep_their_own_lines(table):
+    passage = "\n".join(" ".join(f"w{k}x{j}" for j in range(12)) for k in range(5))
+    unique = " ".join(f"only{k}" for k in range(60))
+    docs = table([passage, f"head\n{passage}\ntail", f"a\n{unique}\nb\nc\nd\ne\nf", passage], ids=[1, 5, 5, 1])
+    left = sorted((r.doc_id, r.text) for r in drop_repeated_lines(docs).collect())
+    assert left == [(1, passage), (1, passage), (5, f"a\n{unique}\nb\nc\nd\ne\nf"), (5, "head\ntail")]
+
+
 def test_repeated_lines_within_a_text(table):
     line = " ".join(map(str, range(60)))
     # The short line goes too, as it belongs to the repeated run.

@@ -141,3 +141,16 @@ def test_short_names_far_from_the_entity(table):
     assert all("Kim" not in text and "Dear" in text and "[PHONE]" in text for text in clean[:4])
     assert clean[4] == letter.replace("+49 30 7654321", "[PHONE]")
     assert clean[7:] == texts[7:]
+
+
+def test_cutoffs_spare_good_documents_at_every_share(spark):
+    from csvstitch.llm.quality_rules import judge_quality
+
+    # Of 29 capitals in 100 characters, 0.29 * 200 is a little under 58 in floating point.
+    texts = ["ABCDEFGHIJ KLMNOPQRST UVWXYZABCd " + " ".join(f"{chr(97 + k)}bcdefghij" for k in range(7))] * 3000
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    labels = spark.range(3000).selectExpr("id as doc_id", "1 as quality")
+    judged = judge_quality(docs, labels)
+    row = judged.first().stats
+    assert (row.n_capitals, row.word_chars) == (29, 100)
+    assert judged.where("kept").count() == 3000

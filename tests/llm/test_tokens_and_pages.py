@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -146,3 +147,21 @@ def test_pipeline_on_the_sample_tables(spark, data_dir):
             docs = stage(spark, docs, f"{data_dir}/{size}")
             assert docs.columns == columns and 0.6 * before < docs.count() <= before, name
     assert corpus_pipeline.run(spark, f"{data_dir}/sf0.001").count() > 100
+
+
+def test_very_long_white_space(ranks):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    encode = encoder(ranks)
+    for text in (" " * 1_200_000, "a" + "\n " * 600_000 + "b", "x\t" + " \u00a0" * 100_000 + "\n", " " * 150_000 + "<|endoftext|>" + "\n" * 150_000 + "word  end"):
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("part", ["<font>", "<a ", '<a href="', "<section>", "<td>", "</b>"])
+def test_long_broken_pages_take_linear_time(part):
+    def seconds(n):
+        start = time.process_time()
+        parse(part * n)
+        return time.process_time() - start
+
+    short = min(seconds(10_000) for _ in range(3))
+    assert min(seconds(40_000) for _ in range(3)) < 10 * short + 0.05
