@@ -53,7 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The remaining documents as training sequences of 1,024 tokens."""
-    return pack(docs, byte_ranks())
+    return pack(docs, byte_ranks(), max_segments=1024)
 
 
 STAGES = [
