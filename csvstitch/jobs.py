@@ -430,6 +430,33 @@ def approx_distinct_body_lines(spark: SparkSession, tables_dir: str) -> DataFram
     return per.where(F.col("bad") == 0).select(F.col("rid").alias("request_id"), "body_lines", "distinct_est")
 
 
+def matched_line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every effective request's files: ``rid, header, value, body, bad``.
+
+    ``body`` marks lines that the merge writes. Each file also gives one row
+    without a value, where ``bad`` says that the file makes the merge fail.
+    """
+    reqs, files, objects, h = _headers(spark, tables_dir)
+    dec = _matched_decoded(reqs, files, objects, h, lines=True)
+    line = F.col("line_number") > 0
+    return dec.select("rid", "header", "value", (line & ~is_header_copy("value", F.col("header_key"))).alias("body"), (~line & ~F.col("status").isin(*codec.READABLE)).alias("bad"))
+
+
+def frequent_body_lines(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most repeated lines of each merged body: ``request_id, rank, value, copies``.
+
+    Counts are exact. Equal counts are ranked by the lines' UTF-8 bytes. Lines are
+    counted in the tasks that read them first, so a very common one is no burden.
+    """
+    lines = matched_line_rows(spark, tables_dir).where("body or bad")
+    counts = lines.groupBy("rid", "value").agg(F.count("*").alias("copies"), F.max("bad").alias("bad")).where("bad or copies > 1")
+    # A file that makes the merge fail comes first, and takes all lines of its request away.
+    order = Window.partitionBy("rid").orderBy(F.desc("bad"), F.desc("copies"), "value")
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    kept = ranked.withColumn("failed", F.max("bad").over(Window.partitionBy("rid"))).where("not failed")
+    return kept.select(F.col("rid").alias("request_id"), "rank", "value", "copies")
+
+
 # ---------------------------------------------------------------- merges
 
 

@@ -13,6 +13,9 @@ from ..functions.text import header_key, is_header_copy
 from ..sources.objects import attach_content
 from .matching import first_candidates
 
+# Whether a request gives its header itself.
+HAS_HEADER = "coalesce(explicit_header <> '', false)"
+
 _HEADER_TYPE = T.StructType(
     [T.StructField("header", T.StringType()), T.StructField("failure", T.StringType())]
 )
@@ -33,7 +36,11 @@ def discover_headers(requests: DataFrame, files: DataFrame, objects: DataFrame,
     judged from the object's full stored length. Requests without a candidate get
     ``failure = 'no_candidate'``.
     """
-    firsts = first_candidates(requests, files, key)
+    return read_headers(requests, first_candidates(requests, files, key), objects, key)
+
+
+def read_headers(requests: DataFrame, firsts: DataFrame, objects: DataFrame, key: str = "rid") -> DataFrame:
+    """As :func:`discover_headers`, from the first candidate of each request."""
     # Discovery reads no further than the probe limit, so only that prefix of each candidate leaves its scan.
     opened = attach_content(objects, firsts, prefix_bytes=codec.HEADER_PROBE_BYTES)
     probe = header_from_content("content", "stored_bytes").alias("h")
@@ -55,10 +62,12 @@ def resolve_headers(requests: DataFrame, files: DataFrame, objects: DataFrame, k
     candidate_name, header, failure``. Explicit headers are kept verbatim and
     open no file; ``""`` and NULL ask for discovery.
     """
-    explicit = F.col("explicit_header").isNotNull() & (F.col("explicit_header") != "")
-    need = requests.where(~explicit)
-    found = discover_headers(need, files, objects, key)
-    given = requests.where(explicit).select(
+    return choose_headers(requests, discover_headers(requests.where(f"not {HAS_HEADER}"), files, objects, key), key)
+
+
+def choose_headers(requests: DataFrame, found: DataFrame, key: str = "rid") -> DataFrame:
+    """As :func:`resolve_headers`, from the headers discovered for the requests that give none."""
+    given = requests.where(HAS_HEADER).select(
         key,
         F.lit("explicit").alias("source"),
         F.lit(None).cast("string").alias("candidate_name"),

@@ -10,15 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.codec import members_of
-from .jobs import read_table
+from .functions.codec import READABLE, members_of
+from .jobs import matched_line_rows, read_table
 from .operators.matching import files_under, match_files
 from .operators.requests import as_merge_requests, effective_requests
 from .plans.batch import PUBLISHED, merge_requests
 from .plans.sizing import join_checked
 from .session import fresh_dir
 from .sinks.single_file import OUTPUT_SUFFIX
-from .sources.objects import live_files
+from .sources.objects import attach_content, decode_objects, live_files
 
 
 def latest_publications(publications: DataFrame) -> DataFrame:
@@ -100,6 +100,37 @@ def member_sizes(content: bytes | None) -> tuple[int | None, int | None, int | N
     return (members, first, unseen) if members else (None, None, None)
 
 
+def merged_multiset_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare each latest publication with what its merge would write now, line by line, whatever their order.
+
+    ``missing_lines`` and ``extra_lines`` count copies of lines that only the merge or
+    only the publication has. The last four columns are null for a publication
+    that cannot be read.
+    """
+    log = read_table(spark, tables_dir, "publications")
+    reqs = _requests(spark, tables_dir).select("rid", "bucket", F.concat("output_prefix", F.lit(OUTPUT_SUFFIX)).alias("name"))
+    latest = reqs.join(latest_publications(log), ["bucket", "name"]).select("rid", "bucket", "name", F.col("publication_id").alias("generation"))
+    latest_dir = fresh_dir(spark, "latest")
+    latest.write.parquet(latest_dir)
+    latest = spark.read.parquet(latest_dir)
+    stored = attach_content(log.withColumnRenamed("publication_id", "generation"), latest)
+    there = decode_objects(stored, ["rid"])
+
+    number = F.col("line_number")
+    # A line that still ends in a carriage return loses it when the merged object is read.
+    read_back = F.regexp_replace("value", "\r\\z", "")
+    merge = matched_line_rows(spark, tables_dir).join(latest.select("rid"), "rid", "left_semi")
+    merge = merge.select("rid", F.when(F.col("body"), read_back).alias("value"), F.col("body").cast("bigint").alias("here"), F.lit(0).cast("bigint").alias("there"), "header", F.lit(None).cast("string").alias("first_line"), F.col("bad").alias("fails"), F.lit(False).alias("unreadable"))
+    there = there.select("rid", F.when(number > 1, F.col("value")).alias("value"), F.lit(0).cast("bigint").alias("here"), (number > 1).cast("bigint").alias("there"), F.lit(None).cast("string").alias("header"), F.when(number == 1, F.col("value")).alias("first_line"), F.lit(False).alias("fails"), ((number == 0) & ~F.col("status").isin(*READABLE)).alias("unreadable"))
+    facts = ["header", "first_line", "fails", "unreadable"]
+    lines = merge.unionByName(there).groupBy("rid", "value").agg(F.sum("here").alias("here"), F.sum("there").alias("there"), *[F.max(c).alias(c) for c in facts])
+    more = lambda a, b: F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0)))
+    found = lines.groupBy("rid").agg(F.sum("here").alias("expected_lines"), F.sum("there").alias("published_lines"), more("here", "there").alias("missing_lines"), more("there", "here").alias("extra_lines"), *[F.max(c).alias(c) for c in facts])
+    found = found.where("header is not null and not fails").withColumn("header_ok", F.coalesce(F.col("first_line") == F.col("header"), F.lit(False)))
+    readable = [F.when(~F.col("unreadable"), F.col(c)).alias(c) for c in ("published_lines", "missing_lines", "extra_lines", "header_ok")]
+    return found.join(latest, "rid").select(F.col("rid").alias("request_id"), F.col("name").alias("output_name"), F.col("generation").alias("publication_id"), "expected_lines", *readable)
+
+
 def retention_sweep(spark: SparkSession, tables_dir: str, at: datetime | None = None) -> DataFrame:
     """Shards past their feed's retention, and whether a published merge still holds their lines.
 
