@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from .functions import codec
 from .functions.text import WS, is_header_copy, strip_whitespace
+from .operators.conflicts import conflicts, contained
 from .operators.header import discover_headers, resolve_headers
 from .operators.matching import files_under, match_files
 from .operators.requests import as_merge_requests, effective_requests
@@ -178,6 +179,14 @@ def output_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return named.join(groups, ["bucket", "output_name"]).select("bucket", "output_name", "request_id", "requests")
 
 
+def conflicting_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of effective requests that could read a common file, with a name that both would match.
+
+    The file need not exist yet. Such a file's lines would be published twice.
+    """
+    return conflicts(_requests(spark, tables_dir).select("request_id", "bucket", "input_pattern"))
+
+
 def shard_size_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per effective request with matched files: how much of its input the largest shard holds.
 
@@ -338,10 +347,10 @@ def explicit_header_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- file audits
 
 
-def _feed_files(spark, tables_dir):
+def _feed_files(spark, tables_dir, *columns):
     objects = read_table(spark, tables_dir, "objects")
     feeds = read_table(spark, tables_dir, "feeds").select(
-        "feed_id", "bucket", "prefix", F.array_join("column_names", ",").alias("declared")
+        "feed_id", "bucket", "prefix", F.array_join("column_names", ",").alias("declared"), *columns
     )
     return objects, files_under(feeds, live_files(objects))
 
@@ -407,6 +416,26 @@ def duplicate_shard_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ok.join(groups, ["bucket", "text_hash"]).select("bucket", "name", "group_name", "group_size", "lines")
 
 
+def contained_shards(spark: SparkSession, tables_dir: str, percent: int = 80) -> DataFrame:
+    """Shards of a feed most of whose lines stand in another shard of the feed, such as partial re-exports.
+
+    Distinct lines are compared, without blank ones and headers (the feed's
+    column names in any order and case).
+    """
+    objects, under = _feed_files(spark, tables_dir, "column_names")
+    shards = attach_content(objects, under.where(F.col("name").endswith(".csv.gz")))
+    lines = decode_objects(shards, ["feed_id", "name", "column_names"]).where(F.col("line_number") > 0)
+    folded = lambda names: F.array_sort(F.transform(names, lambda c: F.lower(strip_whitespace(c))))
+    fields = F.split(F.regexp_replace("value", "^\ufeff", ""), ",", -1)
+    header = folded(fields) == folded(F.col("column_names"))
+    lines = lines.where((strip_whitespace("value") != "") & ~header)
+    # Lines are told apart by 128-bit digests.
+    kept = fresh_dir(spark, "distinct-lines")
+    lines.select(F.col("feed_id").alias("group"), "name", F.unhex(F.md5(F.col("value").cast("binary"))).alias("line")).distinct().write.parquet(kept)
+    found = contained(spark.read.parquet(kept), percent)
+    return found.select(F.col("group").alias("feed_id"), "name", "container_name", "lines", "shared_lines")
+
+
 def odd_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines with an odd number of double quotes, in readable files."""
     objects = read_table(spark, tables_dir, "objects")
