@@ -18,6 +18,7 @@ from .plans.batch import PUBLISHED, merge_requests
 from .plans.sizing import join_checked
 from .session import fresh_dir
 from .sinks.single_file import OUTPUT_SUFFIX
+from .sources.members import PART_BYTES, index_members, read_parts
 from .sources.objects import attach_content, decode_objects, live_files
 
 
@@ -131,6 +132,21 @@ def merged_multiset_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.join(latest, "rid").select(F.col("rid").alias("request_id"), F.col("name").alias("output_name"), F.col("generation").alias("publication_id"), "expected_lines", *readable)
 
 
+def scan_large_shard_in_parts(spark: SparkSession, tables_dir: str, index_dir: str | None = None, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Lines of the latest publication of each name, with their number and the gzip member they begin in.
+
+    Large objects are read by several tasks each. The index of their parts is
+    written to ``index_dir`` (by default a new folder in the shared one), where
+    later reads find it, and with it the problems of publications that cannot be read.
+    """
+    index_dir = index_dir or fresh_dir(spark, "member-index")
+    log = read_table(spark, tables_dir, "publications")
+    latest = latest_publications(log).select("bucket", "name", F.col("publication_id").alias("generation"))
+    stored = log.withColumnRenamed("publication_id", "generation")
+    index_members(stored, latest, part_bytes).write.parquet(index_dir)
+    return read_parts(stored, spark.read.parquet(index_dir)).withColumnRenamed("generation", "publication_id")
+
+
 def retention_sweep(spark: SparkSession, tables_dir: str, at: datetime | None = None) -> DataFrame:
     """Shards past their feed's retention, and whether a published merge still holds their lines.
 
