@@ -60,3 +60,41 @@ def test_document_benchmark_passages(spark, tables):
         digest = hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
         want.append((d["doc_id"], len(own), len(hit), len(items), digest, bool(hit)))
     assert sorted(map(tuple, jobs.document_benchmark_passages(spark, tables).collect())) == sorted(want)
+
+
+def luhn(digits):
+    return sum(sum(divmod(2 * int(d), 10)) if k % 2 else int(d) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_document_personal_data(spark, tables):
+    digits = lambda m: re.sub(r"[^0-9]", "", m)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(n) <= 255 for n in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    want = []
+    for d in rows_of(tables, "documents"):
+        spans = {kind: [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, d["text"] or "") if valid(m[0])] for kind, (pattern, valid) in kinds.items()}
+        digest = hashlib.sha256(",".join(s for own in spans.values() for s in own).encode()).hexdigest()
+        want.append((d["doc_id"], *map(len, spans.values()), digest))
+    found = jobs.document_personal_data(spark, tables).select("doc_id", *[f"n_{kind}" for kind in kinds], "base_sha256")
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_document_quality(spark, tables):
+    want = []
+    for d in rows_of(tables, "documents"):
+        text = d["text"] or ""
+        words, seen, repeated = re.findall(r"[^\x20\x09-\x0D]+", text), defaultdict(list), set()
+        for k in range(len(words) - 4):
+            seen[tuple(words[k : k + 5])].append(k)
+        for places in seen.values():
+            if len(places) > 1:
+                repeated.update(k + j for k in places for j in range(5))
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
+        want.append((d["doc_id"], len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated), failed))
+    rows = jobs.document_quality(spark, tables).collect()
+    assert sorted(tuple(r)[:7] for r in rows) == sorted(want) and not any(r.base_failed and r.kept for r in rows)
