@@ -24,6 +24,7 @@ from .operators.matching import files_under, match_files
 from .operators.requests import as_merge_requests, effective_requests
 from .plans import folders
 from .plans.batch import PUBLISHED, merge_requests
+from .plans.reshard import reshard
 from .plans.sizing import join_checked
 from .session import fresh_dir
 from .sinks.single_file import OUTPUT_SUFFIX, normalize_path
@@ -583,6 +584,25 @@ def daily_folder_outcomes(spark: SparkSession, tables_dir: str, out_root: str |
     return _folder_merge(spark, tables_dir, lambda f, _feeds: folders.daily_requests(f), ["bucket", "folder"], out_root, report=True)
 
 
+def reshard_daily_folders(spark: SparkSession, tables_dir: str, out_root: str | None = None, lines_per_shard: int = 1000) -> DataFrame:
+    """Rewrite each export folder's uneven shards as even ones with a header each: ``bucket, folder, name, body_lines``.
+
+    ``out_root`` should be new, since shards of an earlier run can have other names.
+    Folders that fail write nothing and are listed, with the reason, in the
+    parquet table ``_failed_folders`` below ``out_root``.
+    """
+    objects, out_root = read_table(spark, tables_dir, "objects"), _out_root(spark, out_root)
+    requests = folders.daily_requests(live_files(objects), "resharded", "part").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        shards, outcomes = reshard(spark, requests, objects, out_root, lines_per_shard)
+        named = requests.select("rid", "bucket", "folder")
+        failed = outcomes.where(F.col("status") != PUBLISHED).join(named, "rid").select("bucket", "folder", "status")
+        failed.write.mode("append").parquet(f"{out_root}/_failed_folders")
+        return shards.join(named, "rid").select("bucket", "folder", "name", "body_lines")
+    finally:
+        requests.unpersist()
+
+
 def tenant_backfill_outcomes(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Merge each feed and tenant's shards and report how it went, one row per tenant."""
     return _folder_merge(spark, tables_dir, lambda f, _feeds: folders.tenant_requests(f), ["bucket", "feed", "tenant"], out_root, report=True)

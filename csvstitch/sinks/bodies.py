@@ -20,11 +20,20 @@ from .publish import arrow_fs, put_once
 LEVEL = 6
 
 
+def without_header(lines: list[str], header_key: str) -> list[str]:
+    """The lines that are no header copies."""
+    return [line for line in lines if header_key not in line or line.strip() != header_key] if header_key else lines
+
+
+def pack_lines(lines: list[str]) -> bytes:
+    """The lines as a gzip member, each with an LF; empty if there are none."""
+    return gzip.compress(("\n".join(lines) + "\n").encode(), LEVEL, mtime=0) if lines else b""
+
+
 def body_member(lines: list[str], header_key: str) -> tuple[bytes, int]:
-    """The lines that are no header copies as a gzip member, empty if there are none, and the number of copies."""
-    body = [line for line in lines if header_key not in line or line.strip() != header_key] if header_key else lines
-    packed = gzip.compress(("\n".join(body) + "\n").encode(), LEVEL, mtime=0) if body else b""
-    return packed, len(lines) - len(body)
+    """The lines that are no header copies as a gzip member, and the number of copies."""
+    body = without_header(lines, header_key)
+    return pack_lines(body), len(lines) - len(body)
 
 
 def write_bodies(files: DataFrame, stage: str) -> DataFrame:
