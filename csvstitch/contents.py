@@ -15,6 +15,7 @@ from .functions.records import by_column, well_formed
 from .jobs import read_table
 from .operators.matching import files_under
 from .plans.sizing import join_checked
+from .plans.typed_tables import load_typed
 from .session import fresh_dir
 from .sources.objects import attach_content, inspect_objects, live_files, object_lines
 
@@ -75,6 +76,15 @@ def export_load_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _export_records(spark, tables_dir).where("problem is not null")
 
 
+def load_typed_exports(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load each feed's records into a table whose column types are found from all values; one row per column.
+
+    The tables, and the records left out since a value does not fit, are written
+    below ``out_root`` (see :func:`csvstitch.plans.typed_tables.load_typed`).
+    """
+    return load_typed(spark, load_exports_by_column(spark, tables_dir), read_table(spark, tables_dir, "feeds"), out_root or fresh_dir(spark, "typed"))
+
+
 def snapshot_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each line was added to or removed from an object by each new version of it.
 
