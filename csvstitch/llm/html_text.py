@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from csvstitch.llm.storage import prepare
+from csvstitch.llm.style_sheets import Styles, declarations, on_screen
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>|[^<]+|<""", re.S)
 # What follows the last ">" of a page, where no tag ends; with the groups of TOKEN, all empty.
@@ -60,11 +61,21 @@ TABLE_DEPTH = 8
 
 
 class Node:
-    __slots__ = ("tag", "attributes", "children", "drawn")
+    __slots__ = ("tag", "attributes", "children", "drawn", "styled")
 
     def __init__(self, tag: str, attributes: dict[str, str] | None = None, drawn: bool = False):
         """``drawn`` marks svg, math and the elements of their own kind."""
         self.tag, self.attributes, self.children, self.drawn = tag, attributes or {}, [], drawn
+        self.styled: dict[str, tuple] = {}
+
+    def style(self, name: str) -> str:
+        """The value of ``display`` or ``visibility`` that the element or a style sheet gives, or nothing."""
+        found = self.styled.get(name, ((), ""))
+        if "style" in self.attributes:
+            for order, (which, value, important) in enumerate(declarations(self.attributes["style"])):
+                if which == name:
+                    found = max(found, ((important, True, (), order), value))
+        return found[1]
 
 
 class Open(list):
@@ -91,7 +102,7 @@ class Open(list):
 def parse(html: str) -> Node:
     """The page as a tree of nodes and strings. Unclosed and stray tags are mended."""
     root = Node("html")
-    open_, at, last_end = Open(root), 0, html.rfind(">")
+    open_, at, last_end, sheets = Open(root), 0, html.rfind(">"), []
     while at < len(html):
         token = (TOKEN if at <= last_end else TAIL).match(html, at)
         at = token.end()
@@ -121,13 +132,32 @@ def parse(html: str) -> Node:
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
-            node.children.append(html[at : end.start() if end else len(html)])
+            inside = html[at : end.start() if end else len(html)]
+            node.children.append(unescape(inside) if tag == "textarea" else inside)
+            if tag == "style" and on_screen(node.attributes.get("media", "")):
+                sheets.append(inside)
             at = end.end() if end else len(html)
         elif tag not in NO_CONTENT:
             open_.append(node)
+    _apply(Styles(sheets), root)
     return root
 
 
+def _apply(styles: Styles, root: Node) -> None:
+    """Note at each element what the style sheets say about it."""
+    if not styles.steps:
+        return
+    todo: list[Node | list[int]] = [root]
+    while todo:
+        node = todo.pop()
+        if isinstance(node, list):
+            styles.leave(node)
+            continue
+        node.styled, further = styles.enter(node.tag, node.attributes)
+        todo.append(further)
+        todo += [child for child in reversed(node.children) if isinstance(child, Node)]
+
+
 def _within_drawing(node: Node) -> bool:
     """Whether a child of this node belongs to a drawing or formula, where ``<x/>`` is a whole element."""
     return node.drawn and node.tag not in PAGE_WITHIN
@@ -185,8 +215,12 @@ def _add(open_: list[Node], child: Node | str) -> None:
 
 
 def removed(node: Node) -> bool:
-    style = re.sub(r"\s", "", node.attributes.get("style", "")).lower()
-    return node.tag in INVISIBLE or "hidden" in node.attributes or "display:none" in style or (node.tag == "input" and node.attributes.get("type", "").lower() == "hidden")
+    """Whether an element takes no part in the layout. Style sheets can show what is hidden by an attribute."""
+    if node.tag in INVISIBLE or (node.tag == "input" and node.attributes.get("type", "").lower() == "hidden"):
+        return True
+    if display := node.style("display"):
+        return display == "none"
+    return "hidden" in node.attributes or (node.tag == "dialog" and "open" not in node.attributes)
 
 
 class Page:
@@ -244,9 +278,11 @@ def render(root: Node, depth: int = 0) -> str:
             continue
         if removed(node):
             continue
-        style = re.sub(r"\s", "", node.attributes.get("style", "")).lower()
-        visible = "visibility:visible" in style or (visible and "visibility:hidden" not in style)
+        visibility = node.style("visibility")
+        visible = visibility == "visible" or (visible and visibility not in ("hidden", "collapse"))
         tag, children = node.tag, node.children
+        if tag == "details" and "open" not in node.attributes:
+            children = [c for c in children if isinstance(c, Node) and c.tag == "summary"][:1]
         if node.drawn:
             if tag in UNDRAWN or node.attributes.get("display") == "none":
                 continue
@@ -285,7 +321,7 @@ def render(root: Node, depth: int = 0) -> str:
                 counters[-1] += 1
             steps.append(lambda x=before: setattr(page, "indent", x))
             page_gap_free(page, node)
-        elif tag in ("td", "th"):
+        elif tag in ("td", "th", "option"):
             page.space = True
         elif tag == "svg":
             steps.append(lambda: setattr(page, "space", True))

@@ -116,6 +116,35 @@ def test_drawings_and_formulas():
     assert shown("so <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>no</annotation></semantics></math>.") == "so x= 1 2."
 
 
+def test_style_sheets_hide_and_show():
+    # Made-up pages; every text says whether it shows.
+    def shown(sheet, body):
+        return " ".join(render(parse(f"<style>{sheet}</style>{body}")).split())
+
+    assert shown(".a{display:none}", "<p class='b a'>no<p class=b>yes") == "yes"
+    assert shown("p.a , #i{DISPLAY : none}", "<p class=a>no<div class=a>yes</div><b id=i>no</b>") == "yes"
+    assert shown("/* .a{} */ .a .b{display:none}", "<i class=b>yes</i><p class=a><i><i class=b>no</i></i><i>yes</i></p><i class=b>yes</i>") == "yes yes yes"
+    assert shown("p p{display:none}", "<p>yes") == "yes"
+    assert shown(".a{visibility:hidden} .b{visibility:visible}", "<div class=a>no<b class=b>yes</b></div>") == "yes"
+    # The more telling selector, the later rule, the element's own style and important rules prevail, in rising order.
+    assert shown("#i{display:block} p{display:none}", "<p id=i>yes<p>no") == "yes"
+    assert shown("p{display:none} p{display:block}", "<p>yes") == "yes"
+    assert shown("p{display:none}", "<p style='display:block'>yes") == "yes"
+    assert shown("p{display:none!important}", "<p style='display:block'>no") == ""
+    assert shown("[hidden]{display:none} p{display:block}", "<p hidden>yes") == "yes"
+    # Rules for other media, and selectors that are not read, hide nothing.
+    assert shown("@media print{p{display:none}} @font-face{display:none} @media screen{b{display:none}}", "<p>yes<b>no</b>") == "yes"
+    assert shown("div > p, p:hover, p[x]{display:none} } p{color:red", "<div><p x>yes") == "yes"
+    assert render(parse("<style media=print>p{display:none}</style><p>yes")) == "yes"
+
+
+def test_closed_parts_and_forms():
+    shown = lambda page: " ".join(render(parse(page)).split())
+    assert shown("<dialog>no</dialog><dialog open>yes</dialog>") == "yes"
+    assert shown("<details>no<summary>yes</summary><p>no</details><details open><summary>a</summary>b</details>") == "yes a b"
+    assert shown("<textarea>a &amp; <b></textarea><select><option>c<option>d</select>") == "a & <b> c d"
+
+
 def test_broken_pages(spark):
     pages = [None, "", "<", "<p", "a < b", "<div>" * 5000 + "deep", "<table><tr><td>" * 300 + "x", "</p></x>t", '<a href="x>y</a>', "<li>" * 50, "<script>never closed"]
     rows = extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")).orderBy("page_id").collect()
