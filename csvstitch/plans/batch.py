@@ -9,7 +9,7 @@ explicit_header`` (plus any columns the caller wants to keep). The plan:
    are written as a small table, which runs discovery once and cuts the
    lineage for the steps below.
 3. The files of requests with a header are decoded in **one pass**: each is
-   decompressed once, however many requests read it, and the same task packs
+   decompressed once for every 1,000 requests that read it, and the same task packs
    its lines without header copies into a gzip part for each of them. One small
    row per request and file reports its status and counts.
 4. Each request whose files were all readable is published as one object by
@@ -36,11 +36,11 @@ from ..functions.text import strip_whitespace
 from ..operators.header import resolve_headers
 from ..operators.matching import match_files
 from ..session import fresh_dir
-from ..sinks.bodies import write_bodies
+from ..sinks.bodies import readers_of_files, write_bodies
 from ..sinks.publish import publish_batches
 from ..sinks.single_file import OUTPUT_SUFFIX, normalize_path, read_published_under
 from ..sinks.store import Store
-from ..sources.objects import KEY, attach_content, live_files
+from ..sources.objects import attach_content, live_files
 from .sizing import configure_joins, join_checked
 
 PUBLISHED = "published"
@@ -113,7 +113,7 @@ def merge_requests(
         staged = ready.limit(1).count() > 0
         if staged:
             work = join_checked(matched, ready, ["rid"], "inner")
-            readers = work.groupBy(*KEY).agg(F.collect_list(F.struct("rid", "header_key")).alias("readers"))
+            readers = readers_of_files(work, F.struct("rid", "header_key"))
             write_bodies(attach_content(objects, readers), stage).write.parquet(f"{run_dir}/read")
         stats = _per_request(spark.read.parquet(f"{run_dir}/read")) if staged else None
         outcomes = _publish(spark, facts, stats, stage, out_root, 1.0 if stop_after is None else stop_after)

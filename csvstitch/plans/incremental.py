@@ -20,7 +20,7 @@ from ..functions import codec
 from ..functions.text import strip_whitespace
 from ..operators.header import HAS_HEADER, choose_headers, read_headers
 from ..operators.versions import files_as_of, first_candidates_as_of
-from ..sinks.bodies import body_member
+from ..sinks.bodies import body_member, readers_of_files
 from ..sinks.publish import CHUNK, arrow_fs, header_member, put_once
 from ..sinks.single_file import OUTPUT_SUFFIX
 from ..sources.objects import KEY, attach_content
@@ -62,7 +62,7 @@ def merge_changes(spark: SparkSession, requests: DataFrame, objects: DataFrame,
     same_header = F.coalesce(F.col("old_header_key") == F.col("header_key"), F.lit(False))
     unchanged = same_header & (F.col("old_generation") == F.col("generation"))
     reader = F.struct("rid", "header_key", F.when(same_header, F.col("old_digest")).alias("old_digest"))
-    changed = files.where("header_key is not null").where(~unchanged).groupBy(*KEY).agg(F.collect_list(reader).alias("readers"))
+    changed = readers_of_files(files.where("header_key is not null").where(~unchanged), reader)
     pack_changed(attach_content(objects, changed), f"{record}/members").write.parquet(f"{record}/packed")
     taken = [F.col(f"old_{c}").alias(c) for c in ("digest", "lines", "part")]
     kept = files.where(unchanged).select("rid", "name", "generation", "header_key", *taken, F.lit(True).alias("reused"), F.lit(codec.OK).alias("status"))

@@ -12,12 +12,23 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions import codec
+from ..sources.objects import KEY
 from .publish import arrow_fs, put_once
 
 LEVEL = 6
+# Requests that share one decoding of a file; bounds the row that lists them.
+READERS_PER_ROW = 1000
+
+
+def readers_of_files(work: DataFrame, reader: Column, limit: int = READERS_PER_ROW) -> DataFrame:
+    """Files with the ``readers`` of each, from a row for each request ``rid`` and file. A row lists up to ``limit`` of them."""
+    place = F.row_number().over(Window.partitionBy(*KEY).orderBy("rid")) - 1
+    return work.withColumn("_row", F.floor(place / limit)).groupBy(*KEY, "_row").agg(F.collect_list(reader).alias("readers")).drop("_row")
 
 
 def without_header(lines: list[str], header_key: str) -> list[str]:
