@@ -30,15 +30,20 @@ EVENT_SCHEMA = T.StructType(
 )
 
 
-def read_event_stream(spark: SparkSession, tables_dir: str, table: str = "object_events") -> DataFrame:
-    """The notification table as a stream, one file per micro-batch.
+# Stored bytes of notifications in a micro-batch. Every batch opens all partitions of the state,
+# so a backlog of many small files is read in few batches.
+BATCH_BYTES = 64 * 1024 * 1024
+
+
+def read_event_stream(spark: SparkSession, tables_dir: str, table: str = "object_events", batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The notification table as a stream, at most ``batch_bytes`` of files per micro-batch, but one file at least.
 
     The table may be a single file or a folder of part files.
     """
     from ..sinks.store import Store
 
     path = f"{tables_dir.rstrip('/')}/{table}.parquet"
-    stream = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", 1)
+    stream = spark.readStream.schema(EVENT_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
     if Store(spark, path).is_folder(path):
         return stream.parquet(path)
     # A stream lists folders, so a single file is picked out of the one it lies in.
@@ -99,6 +104,7 @@ def run_listing_stream(
     work: str,
     table: str = "object_events",
     compact_every: int = COMPACT_EVERY,
+    batch_bytes: int = 1,
 ) -> DataFrame:
     """Upsert each micro-batch into a listing table keyed by (bucket, name).
 
@@ -123,7 +129,7 @@ def run_listing_stream(
             folded = _folded(spark_, latest_root, delta_root, upto=batch_id)
             folded.write.mode("overwrite").parquet(f"{latest_root}/v={batch_id:012d}")
 
-    stream = read_event_stream(spark, tables_dir, table)
+    stream = read_event_stream(spark, tables_dir, table, batch_bytes)
     _run(stream.writeStream.foreachBatch(upsert), f"{work}/checkpoint")
     latest = _folded(spark, latest_root, delta_root)
     if latest is None:

@@ -1,5 +1,6 @@
 """Overdue alerts against plain Python, over whole tables and over notifications in any order."""
 
+import os
 import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
@@ -69,3 +70,12 @@ def test_late_notifications_and_restart(spark, scratch):
     assert log.groupBy("bucket", "feed", "tenant", "change").count().count() == rows
     overdue_shard_alerts(spark, scratch, f"{scratch}/work")
     assert spark.read.schema(CHANGES).parquet(f"{scratch}/work/changes").count() == rows
+
+
+def test_waiting_files_share_a_batch(spark, data_dir, scratch):
+    events = spark.read.parquet(f"{data_dir}/sf0.001/object_events.parquet")
+    events.repartition(6).write.parquet(f"{scratch}/object_events.parquet")
+    found = {tuple(r) for r in overdue_shard_alerts(spark, scratch, f"{scratch}/work").collect()}
+    assert found == expected([r.asDict() for r in events.collect()])
+    # The second batch has no data: it lets the days fall due.
+    assert sum(name.isdigit() for name in os.listdir(f"{scratch}/work/checkpoint/commits")) <= 2
