@@ -44,6 +44,14 @@ def test_stream_dedup_equals_distinct_events(spark, data_dir):
     assert len(ids) == len(set(ids)) and set(ids) == want
 
 
+def test_stream_dedup_reads_waiting_files_in_one_batch(spark, data_dir, scratch):
+    events = spark.read.parquet(f"{data_dir}/odd/object_events.parquet")
+    events.repartition(6).write.parquet(f"{scratch}/object_events.parquet")
+    got = jobs.stream_event_dedup(spark, scratch, f"{scratch}/work")
+    assert sorted(got.collect()) == sorted(events.distinct().collect())
+    assert [name for name in os.listdir(f"{scratch}/work/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
 def test_stream_listing_equals_batch_listing(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     streamed = jobs.stream_live_listing_upsert(spark, tables, fresh_dir(spark, "test-stream"))
