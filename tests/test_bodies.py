@@ -1,10 +1,12 @@
-"""Requests listed with the files they read."""
+"""Requests listed with the files they read, and files on their way to the tasks that pack them."""
 
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from csvstitch.sinks.bodies import readers_of_files
+from csvstitch.sources.objects import attach_content
 
 
 def test_a_file_with_many_readers_takes_several_rows(spark):
@@ -12,3 +14,17 @@ def test_a_file_with_many_readers_takes_several_rows(spark):
     rows = readers_of_files(spark.createDataFrame(work, "rid bigint, bucket string, name string, generation bigint"), F.struct("rid"), 10).collect()
     assert sorted((r.name, len(r.readers)) for r in rows) == [("cold", 1), ("hot", 5), ("hot", 10), ("hot", 10)]
     assert Counter((reader.rid, r.bucket, r.name, r.generation) for r in rows for reader in r.readers) == Counter(work)
+
+
+def test_contents_reach_python_in_small_batches(spark, scratch):
+    columns = ["'b' as bucket", "concat('f', id) as name", "1L as generation", "cast(repeat('x', 1000000) as binary) as content"]
+    spark.range(0, 40, 1, 1).selectExpr(*columns).write.parquet(f"{scratch}/objects")
+    objects = spark.read.parquet(f"{scratch}/objects")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes], "files": [batch.num_rows]})
+
+    found = attach_content(objects, objects.select("bucket", "name", "generation")).mapInArrow(sizes, "bytes bigint, files bigint").collect()
+    assert sum(f.files for f in found) == 40
+    assert max(f.bytes for f in found) < 6_000_000
