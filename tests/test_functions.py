@@ -115,3 +115,20 @@ def test_candidate_prefix_and_suffix(spark):
     df = spark.createDataFrame([(p,) for p in cases], "p STRING")
     got = {r.p: (r.pre, r.suf) for r in df.select("p", candidate_prefix(F.col("p")).alias("pre"), candidate_suffix(F.col("p")).alias("suf")).collect()}
     assert got == cases
+
+
+def test_text_in_blocks_equals_the_whole_text(monkeypatch):
+    # Texts and damage made up for the test.
+    members = [gzip.compress(t) for t in (b"a,b\r\n1,\xc3", b"\xa9\n", b"", b"\n\nlong line " * 9 + b"\r")]
+    whole = b"".join(members)
+    bad = gzip.compress(b"ok\n\xff\n")
+    for size in (1, 7, 1 << 20):
+        monkeypatch.setattr(codec, "TEXT_BLOCK", size)
+        for data in (whole, whole[:-3], whole + b"x", b"x" + whole, b"", members[2], bad + whole, bad + whole[:-3]):
+            blocks = codec.TextBlocks(memoryview(data))
+            found = list(blocks)
+            status, count, text, _ = codec.decode_text(data)
+            assert (blocks.status, blocks.members) == (status, count)
+            if text is not None:
+                assert "".join(found) == text
+                assert [line for block in found for line in codec.split_lines(block)] == codec.split_lines(text)
