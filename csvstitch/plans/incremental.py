@@ -20,10 +20,10 @@ from ..functions import codec
 from ..functions.text import strip_whitespace
 from ..operators.header import HAS_HEADER, choose_headers, read_headers
 from ..operators.versions import files_as_of, first_candidates_as_of
-from ..sinks.bodies import body_member, readers_of_files
+from ..sinks.bodies import packed_bodies, readers_of_files
 from ..sinks.publish import CHUNK, arrow_fs, header_member, put_once
 from ..sinks.single_file import OUTPUT_SUFFIX
-from ..sources.objects import KEY, attach_content
+from ..sources.objects import KEY, attach_content, stored_bytes
 from .batch import BAD_FILE, NO_HEADER, NO_MATCH, PUBLISHED
 from .sizing import configure_joins, join_checked
 
@@ -104,25 +104,20 @@ def pack_changed(files: DataFrame, folder: str) -> DataFrame:
         fs, root = arrow_fs(folder)
         for batch in batches:
             for name, generation, content, readers in zip(*(batch.column(c) for c in ("name", "generation", "content", "readers"))):
-                content, out = content.as_py() or b"", []
-                digest, lines, status = hashlib.sha256(content).hexdigest(), None, None
-                members: dict[str, tuple[bytes, int]] = {}
-                for reader in readers.as_py():
-                    row = {"rid": reader["rid"], "name": name.as_py(), "generation": generation.as_py(), "digest": digest, "status": codec.OK, "reused": reader["old_digest"] == digest}
-                    if not row["reused"]:
-                        if lines is None:
-                            status, _, text, _ = codec.decode_text(content)
-                            lines = codec.split_lines(text or "")
-                        key = reader["header_key"]
-                        if key not in members:
-                            members[key] = body_member(lines, key)
-                        member, copies = members[key]
-                        row |= {"status": status, "lines": len(lines) - copies}
-                        if member:
-                            place = f"part={reader['rid']}", hashlib.sha256(row["name"].encode()).hexdigest() + ".gz"
-                            put_once(fs, f"{root}/{place[0]}", place[1], member)
-                            row["part"] = f"{folder}/{place[0]}/{place[1]}"
-                    out.append(row)
+                content, out = stored_bytes(content), []
+                digest, member = hashlib.sha256(content).hexdigest(), hashlib.sha256(name.as_py().encode()).hexdigest() + ".gz"
+                readers = readers.as_py()
+                changed = {reader["header_key"] for reader in readers if reader["old_digest"] != digest}
+                with packed_bodies(content if changed else b"", changed) as (status, lines, bodies):
+                    for reader in readers:
+                        row = {"rid": reader["rid"], "name": name.as_py(), "generation": generation.as_py(), "digest": digest, "status": codec.OK, "reused": reader["old_digest"] == digest}
+                        if not row["reused"]:
+                            body = bodies[reader["header_key"]]
+                            row |= {"status": status, "lines": lines - body.copies}
+                            if body.packer:
+                                put_once(fs, f"{root}/part={reader['rid']}", member, body.member)
+                                row["part"] = f"{folder}/part={reader['rid']}/{member}"
+                        out.append(row)
                 yield pa.RecordBatch.from_pylist(out, schema)
 
     kinds = {pa.int64(): "bigint", pa.string(): "string", pa.bool_(): "boolean"}

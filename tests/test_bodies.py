@@ -1,12 +1,15 @@
 """Requests listed with the files they read, and files on their way to the tasks that pack them."""
 
+import gzip
+import random
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from csvstitch.sinks.bodies import readers_of_files
-from csvstitch.sources.objects import attach_content
+from csvstitch.sinks.bodies import packed_bodies, readers_of_files
+from csvstitch.sources.objects import _line_batches, attach_content, stored_bytes
 
 
 def test_a_file_with_many_readers_takes_several_rows(spark):
@@ -28,3 +31,32 @@ def test_contents_reach_python_in_small_batches(spark, scratch):
     found = attach_content(objects, objects.select("bucket", "name", "generation")).mapInArrow(sizes, "bytes bigint, files bigint").collect()
     assert sum(f.files for f in found) == 40
     assert max(f.bytes for f in found) < 6_000_000
+
+
+def test_a_large_object_is_packed_without_holding_its_text():
+    # Random text made up for the test, as it does not compress well.
+    text = b"h\n" + random.Random(1).randbytes(20_000_000).hex("\n", 500).encode() + b"\n"
+    stored = gzip.compress(text, 1)
+    tracemalloc.start()
+    try:
+        with packed_bodies(stored, {"h", ""}) as (status, lines, bodies):
+            peak = tracemalloc.get_traced_memory()[1]
+            members = {}
+            for key, body in bodies.items():
+                body.member.seek(0)
+                members[key] = gzip.decompress(body.member.read())
+    finally:
+        tracemalloc.stop()
+    assert (status, lines, bodies["h"].copies) == ("ok", 40_001, 1)
+    assert members == {"h": text[2:], "": text}
+    assert peak < len(text) / 3
+
+
+def test_lines_of_a_large_object_are_decoded_block_by_block():
+    text = "".join(f"{n},{'x' * 1000}\n" for n in range(20_000))
+    content = pa.scalar(gzip.compress(text.encode(), 1), pa.binary())
+    schema = pa.schema([("name", pa.string()), ("line_number", pa.int64()), ("value", pa.string()), ("crlf", pa.bool_())])
+    batches = list(_line_batches(stored_bytes(content), {"name": pa.scalar("f")}, schema))
+    assert pa.Table.from_batches(batches).column("value").to_pylist() == text.splitlines()
+    assert [n for b in batches for n in b.column("line_number").to_pylist()] == list(range(1, 20_001))
+    assert max(b.nbytes for b in batches) < 3_000_000
