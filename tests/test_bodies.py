@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from csvstitch.sinks.bodies import packed_bodies, readers_of_files
-from csvstitch.sources.objects import _line_batches, attach_content, stored_bytes
+from csvstitch.sources.objects import _line_batches, attach_content, decode_objects, stored_bytes
 
 
 def test_a_file_with_many_readers_takes_several_rows(spark):
@@ -60,3 +60,13 @@ def test_lines_of_a_large_object_are_decoded_block_by_block():
     assert pa.Table.from_batches(batches).column("value").to_pylist() == text.splitlines()
     assert [n for b in batches for n in b.column("line_number").to_pylist()] == list(range(1, 20_001))
     assert max(b.nbytes for b in batches) < 3_000_000
+
+
+def test_unreadable_objects_have_a_status_and_no_lines(spark):
+    # Damaged objects made up for the test.
+    contents = {"cut": gzip.compress(b"a\nb\n")[:-3], "plain": b"a\nb\n", "latin": gzip.compress(b"a\n\xe9\n"), "none": None, "good": gzip.compress(b"a\nb")}
+    objects = spark.createDataFrame(list(contents.items()), "name string, content binary").coalesce(1)
+    found = decode_objects(objects, ["name"]).select("name", "status", "lines", "line_number", "value").collect()
+    summaries = {r.name: (r.status, r.lines) for r in found if r.line_number == 0}
+    assert summaries == {"cut": ("corrupt_gzip", None), "plain": ("not_gzip", None), "latin": ("bad_utf8", None), "none": ("zero_bytes", 0), "good": ("ok", 2)}
+    assert sorted((r.name, r.line_number, r.value) for r in found if r.line_number) == [("good", 1, "a"), ("good", 2, "b")]
