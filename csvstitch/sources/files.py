@@ -2,16 +2,18 @@
 
 The pattern follows the Matches rules of :mod:`csvstitch.functions.patterns`.
 Folders below the pattern's literal part are listed by tasks, level by level,
-and paths stay in a DataFrame. The files are then read in two ways:
+and paths stay in a DataFrame. The files are then read in three ways:
 
 * ordinary names ending in ``.gz`` go to Spark's native text scan, which
   streams and decompresses in the JVM, one task per file; the scan is given
   the folder and the pattern, and opens only files whose path matches;
+* those over 32 MB are cut where gzip members begin, and many tasks share each
+  (:mod:`csvstitch.sources.large_files`);
 * names Spark's file index would skip (``_x``, ``.x``) or not decompress
   (no ``.gz`` ending) go to a fallback reader: ``mapInArrow`` tasks that
   read the bytes and use the same decoder as the object store.
 
-Both give one row per line; nothing is parsed as CSV.
+All give one row per line; nothing is parsed as CSV.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from ..functions.patterns import DEFAULT_SUFFIX, glob_to_regex
 from ..session import fresh_dir
 from ..sinks.publish import arrow_fs
 from ..sinks.store import Store
+from . import large_files
 from .objects import decode_objects
 
 _ENTRY = "path STRING, size BIGINT, is_folder BOOLEAN"
@@ -109,13 +112,15 @@ def read_lines(spark: SparkSession, pattern: str, with_path: bool = False) -> Da
     pattern that matches nothing.
     """
     files = resolve_files(spark, pattern)
-    native = _is_native(F.col("path"))
-    n_native, n_other = files.agg(F.count_if(native), F.count_if(~native)).first()
-    if not n_native + n_other:
+    native, large = _is_native(F.col("path")), F.col("size") > large_files.PART_BYTES
+    n_native, n_large, n_other = files.agg(F.count_if(native & ~large), F.count_if(native & large), F.count_if(~native)).first()
+    if not n_native + n_large + n_other:
         raise FileNotFoundError(f"no file matches {pattern!r}")
     parts = []
     if n_native:
         parts.append(_native_lines(spark, pattern))
+    if n_large:
+        parts.append(large_files.large_file_lines(files.where(native & large), large_files.PART_BYTES))
     if n_other:
         parts.append(_fallback_lines(files.where(~native)))
     out = parts[0]
@@ -129,9 +134,9 @@ def _is_native(path: Column) -> Column:
 
 
 def _native_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Lines of the matching files that Spark's text source can read.
+    """Lines of the matching files that Spark's text source can read, without large ones.
 
-    The condition on the path is a condition on whole files, so Spark drops the
+    The condition on path and size is a condition on whole files, so Spark drops the
     others when it plans the scan and never opens them.
     """
     root, _ = _split_pattern(pattern)
@@ -140,7 +145,7 @@ def _native_lines(spark: SparkSession, pattern: str) -> DataFrame:
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     local = lambda p: re.sub("^file:(//)?", "", p)
     matching = F.regexp_replace(path, "^file:(//)?", "")
-    df = df.where(matching.rlike(glob_to_regex(local(pattern))) & _is_native(matching))
+    df = df.where(matching.rlike(glob_to_regex(local(pattern))) & _is_native(matching) & (F.col("_metadata.file_size") <= large_files.PART_BYTES))
     value = F.validate_utf8("value")
     value = F.when(value.endswith("\r"), F.regexp_replace(value, "\r\\z", "")).otherwise(value)
     return df.select(F.col("_metadata.file_path").alias("path"), value.alias("value"))

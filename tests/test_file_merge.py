@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from csvstitch.plans.merge import discover_header, merge_csv
 from csvstitch.sinks.single_file import write_single_csv_gz
@@ -173,3 +174,28 @@ def test_single_member_output(spark, scratch):
     assert text.split("\n")[0] == "h" and Counter(text.split("\n")[1:-1]) == Counter(["a", "", "", "b"])
     multi = write_single_csv_gz(rows, f"{scratch}/mm/x", "h")
     assert Counter(output_lines(multi)) == Counter(text[:-1].split("\n"))
+
+
+def test_large_files_are_shared_by_many_tasks(spark, scratch, monkeypatch):
+    from csvstitch.sources import large_files
+
+    # Made-up text; members end anywhere, also inside a line or a character, and one line spans several parts.
+    line = lambda n: f"{n},é{zlib.crc32(str(n).encode()):x}" + "\r" * (n % 3 == 0)
+    text = "\ufeff" + "\n".join([*map(line, range(3000)), "".join(map(line, range(1, 9000, 3))), "", *map(line, range(500))])
+    data = text.encode()
+    members = [gzip.compress(data[at : at + 1501], mtime=0) for at in range(0, len(data), 1501)]
+    put(scratch, "in/many.csv.gz", b"".join(members))
+    put(scratch, "in/one.csv.gz", gz(text + "\n"))
+    put(scratch, "in/small.csv.gz", gz("a\nb"))
+    monkeypatch.setattr(large_files, "PART_BYTES", 5000)
+
+    lines = read_lines(spark, f"{scratch}/in/*.csv.gz", with_path=True).withColumn("task", F.spark_partition_id()).collect()
+    want = [piece.removesuffix("\r") for piece in text.removeprefix("\ufeff").split("\n")]
+    for name in ("many", "one"):
+        assert [r.value for r in lines if r.path.endswith(f"/{name}.csv.gz")] == want
+    assert sorted(r.value for r in lines if r.path.endswith("/small.csv.gz")) == ["a", "b"]
+    assert len({r.task for r in lines if r.path.endswith("/many.csv.gz")}) > 3
+
+    put(scratch, "cut/x.csv.gz", b"".join(members)[:-9])
+    with pytest.raises(Exception, match="unreadable object"):
+        read_lines(spark, f"{scratch}/cut/*.csv.gz").collect()
