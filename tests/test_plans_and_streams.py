@@ -82,3 +82,14 @@ def test_late_event_report_counts_each_event_once(spark, data_dir):
     assert rep.agg(F.sum("events")).first()[0] == len(events)
     late = sum(1 for e in events.values() if (e["publish_time"] - e["event_time"]).total_seconds() > 3600)
     assert rep.agg(F.sum("late_events")).first()[0] == late
+
+
+def test_joins_of_large_tables_do_not_pass_through_the_driver(spark):
+    from csvstitch.plans.sizing import join_checked
+
+    side = lambda n: spark.range(n).select((F.col("id") * 11 % n).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("text")).distinct()
+    for rows, broadcast in ((1_000, True), (600_000, False)):
+        joined = join_checked(side(1_500_000).select("k"), side(rows), ["k"]).agg(F.count("*"), F.max("text"))
+        assert joined.collect()[0][0] == rows
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert ("BroadcastHashJoin" in plan) == broadcast
