@@ -1,5 +1,6 @@
 """Merge jobs over the inventory tables, checked against the plain-Python rules."""
 
+import gzip
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 import brute
 from csvstitch import jobs
 from csvstitch.operators.requests import as_merge_requests, effective_requests
-from csvstitch.plans.batch import merge_requests
+from csvstitch.plans.batch import OUTCOME_SCHEMA, MergeRun, merge_requests
 from csvstitch.session import fresh_dir
 
 
@@ -179,3 +180,13 @@ def test_shared_input_files_match_rules(spark, tables):
         if shared:
             want[rid] = (len(fs), len(shared), sum(files[f]["size"] for f in shared), max(readers[f] for f in fs))
     assert got == want
+
+
+def test_published_lines_stay_in_the_tasks_that_read_them(spark, tmp_path):
+    target = tmp_path / "merged.csv.gz"
+    target.write_bytes(gzip.compress(b"h\n1\r\n"))
+    outcomes = spark.createDataFrame([(7, "published", "merged.csv.gz", str(target), "h", 1, 0, 1)], OUTCOME_SCHEMA)
+    names = spark.createDataFrame([(7, "shipments")], "rid bigint, feed string")
+    lines = MergeRun(outcomes, str(tmp_path)).published_lines(spark, names).select("rid", "feed", "is_first", "value", "line_number")
+    assert sorted(map(tuple, lines.collect())) == [(7, "shipments", False, "1", 2), (7, "shipments", True, "h", 1)]
+    assert "Join" not in str(MergeRun(outcomes, str(tmp_path)).published_lines(spark)._jdf.queryExecution().optimizedPlan())
