contained_shards: compare shards by the lines that several hold

Symptom: contained_shards read the table of all distinct lines five times and shuffled it six times for one result.
Evidence: Over 0.11 GB of objects, 3.4 million lines went through each scan, a join with their own counts and a sorted window, though under 2 % of them stand in more than one shard. Only those can be shared; the others only count towards a shard's size.
Fix: One pass counts the shards of each line and the lines of each shard. Lines that several shards hold are written to a table of their own, and ranking, candidates and the full comparison read only that. Lines of one shard are the rarest anyway, so ranks are counted from the most common line.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1396 -> 1082 s, shuffle 7.98 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.09 GB, longest task 52 -> 65 s, peak JVM execution memory of a task 780 -> 780 MB; at 6 GB of input CPU 8788 -> 7628 s, shuffle 56.97 -> 29.96 GB, spill 0.00 -> 0.00 GB, read 34.59 -> 19.00 GB, longest task 41 -> 50 s, peak JVM execution memory of a task 437 -> 772 MB; with hot keys, at 1 GB of input CPU 1720 -> 1188 s, shuffle 7.98 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.09 GB, longest task 67 -> 77 s, peak JVM execution memory of a task 780 -> 780 MB.

@@ -14,6 +14,8 @@ from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from ..functions.patterns import name_matches
+from ..plans.sizing import join_checked, join_written
+from ..session import fresh_dir
 
 # A run of stars, a character class, or one character.
 PART = re.compile(r"\*+|\[[!^]?\]?[^\]]*\]|.", re.S)
@@ -97,17 +99,29 @@ def conflicts(requests: DataFrame) -> DataFrame:
 def contained(lines: DataFrame, percent: int = 80) -> DataFrame:
     """Files of a group most of whose lines stand in another: ``group, name, container_name, lines, shared_lines``.
 
-    ``lines`` has ``group, name, line``, each line of a file once. A file that
+    ``lines`` has ``group, name, line``, each line of a file once. Files are compared by
+    the lines that several of them hold; all others only count. A file that
     holds ``percent`` of another's lines holds at least one of its rarest few, so only
     these are used to find candidates; common lines bring no files together.
     Candidates are then compared in full.
     """
-    size = Window.partitionBy("group", "name")
-    held = lines.groupBy("group", "line").agg(F.count("*").alias("files"))
-    ranked = lines.join(held, ["group", "line"]).withColumn("rank", F.row_number().over(size.orderBy("files", "line"))).withColumn("lines", F.count("*").over(size))
+    spark, folder = lines.sparkSession, fresh_dir(lines.sparkSession, "shared-lines")
+    # How many files hold a line, and how many lines a file has, from one pass.
+    counts = lines.groupingSets([["group", "line"], ["group", "name"]], "group", "name", "line").agg(F.count("line").alias("n"))
+    counts.where("name is not null or n > 1").write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    held = counts.where("line is not null").select("group", "line", F.col("n").alias("files"))
+    join_written(lines, held, ["group", "line"]).write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+
+    sizes = counts.where("name is not null").select("group", "name", F.col("n").alias("lines"))
+    # Counted from the most common line, since a file's rarest lines may be held by no other.
+    place = F.row_number().over(Window.partitionBy("group", "name").orderBy(F.desc("files"), F.desc("line")))
+    ranked = join_checked(lines.withColumn("place", place), sizes, ["group", "name"])
     # Of n lines, so many may be missing in a container.
     spare = F.floor(F.col("lines") * (100 - percent) / 100)
-    rare = ranked.where((F.col("rank") <= spare + 1) & (F.col("files") > 1)).select("group", "name", "line", "lines")
+    rare = ranked.where(F.col("place") >= F.col("lines") - spare).select("group", "name", "line", "lines")
+    lines = lines.drop("files")
     others = lines.withColumnRenamed("name", "container_name")
     candidates = rare.join(others, ["group", "line"]).where("name <> container_name").select("group", "name", "container_name", "lines").distinct()
     both = candidates.join(lines, ["group", "name"]).join(others, ["group", "container_name", "line"])

@@ -8,7 +8,7 @@ import pytest
 
 import brute
 from csvstitch import jobs
-from csvstitch.operators.conflicts import common_name
+from csvstitch.operators.conflicts import common_name, contained
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -56,3 +56,20 @@ def test_contained_shards(spark, tables):
                 want[feed["feed_id"], a, b] = (len(sets[a]), len(sets[a] & sets[b]))
     found = jobs.contained_shards(spark, tables).collect()
     assert {tuple(r)[:3]: tuple(r)[3:] for r in found} == want and len(found) == len(want)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_contained_random_files(spark, scratch, percent):
+    draw = random.Random(percent)
+    # Line 0 is in nearly every file. Some files are parts of others, and some share no line.
+    files = {(group, f"{n}"): {0} | set(draw.sample(range(1, 60), draw.randrange(30))) for group in (1, 2) for n in range(12)}
+    files |= {(group, f"part of {n}"): set(sorted(files[group, n])[: draw.randrange(1, 9)]) | {100 + int(n)} for group, n in list(files)}
+    files |= {(1, "own"): {200, 201}, (2, "copy"): files[2, "0"], (2, "own"): {200}}
+    rows = [(group, name, str(line).encode()) for (group, name), lines in files.items() for line in lines]
+    rows += [(None, "a", b"1"), (None, "b", b"1"), (1, None, b"1"), (1, "own", None)]
+    spark.createDataFrame(rows, "group int, name string, line binary").write.parquet(f"{scratch}/lines")
+    found = contained(spark.read.parquet(f"{scratch}/lines"), percent)
+    want = {(a[0], a[1], b[1], len(files[a]), len(files[a] & files[b])) for a, b in permutations(files, 2) if a[0] == b[0] and 100 * len(files[a] & files[b]) >= percent * len(files[a])}
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    # Files are compared without the lines that only one of them holds.
+    assert not any(f"{scratch}/lines" in path for path in found.inputFiles())
