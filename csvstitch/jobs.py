merge_restart_after_stop: publish from the parts a stopped merge staged

Symptom: merge_restart_after_stop listed, matched, decoded and packed every file twice: once in the merge that is stopped, once more in its restart.
Evidence: the profiler over 0.11 GB shows the same decoding stage twice, 15 task seconds each, and two full sets of matching and header discovery. When the first merge stops, all its parts and facts are already complete in its folder.
Fix: restart_merge finishes a stopped merge from its folder: every request is published from the parts staged there. If files were not all decoded yet, or the run had ended after all and removed its parts, the merge starts over.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1156 -> 766 s, shuffle 0.18 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.28 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 4008 -> 2630 s, shuffle 15.09 -> 7.57 GB, spill 0.00 -> 0.00 GB, read 27.15 -> 13.61 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 1218 -> 804 s, shuffle 0.18 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.28 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -23,7 +23,7 @@ from .operators.header import discover_headers, resolve_headers
 from .operators.matching import files_under, match_files
 from .operators.requests import as_merge_requests, effective_requests
 from .plans import folders
-from .plans.batch import PUBLISHED, merge_requests
+from .plans.batch import PUBLISHED, merge_requests, restart_merge
 from .plans.reshard import reshard
 from .plans.sizing import join_checked
 from .session import fresh_dir
@@ -538,14 +538,14 @@ def verify_published_outputs(spark: SparkSession, tables_dir: str, out_root: str
 
 
 def merge_restart_after_stop(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Stop a merge when half of its objects are published, rerun it to completion, and read the result back."""
+    """Stop a merge when half of its objects are published, restart it to completion, and read the result back."""
     reqs = _requests(spark, tables_dir)
     selfmatch = output_inside_input_check(spark, tables_dir).where(F.col("other_request_id").isNull())
     reqs = reqs.join(selfmatch.select(F.col("request_id").alias("rid")), "rid", "left_anti")
     objects = read_table(spark, tables_dir, "objects")
     root = _out_root(spark, out_root)
-    merge_requests(spark, reqs, objects, root, stop_after=0.5)
-    run = merge_requests(spark, reqs, objects, root)
+    stopped = merge_requests(spark, reqs, objects, root, stop_after=0.5)
+    run = restart_merge(spark, stopped.run_dir, reqs, objects, root)
     return run.published_lines(spark).select(F.col("rid").alias("request_id"), "is_first", "value")
 
 

@@ -60,10 +60,11 @@ OUTCOME_SCHEMA = (
 
 @dataclass
 class MergeRun:
-    """Result of :func:`merge_requests`."""
+    """Result of :func:`merge_requests`. ``run_dir`` is the folder of a stopped run, for :func:`restart_merge`."""
 
     outcomes: DataFrame
     out_root: str
+    run_dir: str | None = None
 
     def published_lines(self, spark: SparkSession, names: DataFrame | None = None) -> DataFrame:
         """Every object this run published, read back: ``rid, is_first, value, line_number``.
@@ -87,7 +88,7 @@ def merge_requests(
 
     ``stop_after`` ends the run once that share of the requests is published, as
     a job killed at that point would; staging lives in a fresh folder per run,
-    so a later run starts clean and the earlier staging is never read.
+    which only :func:`restart_merge` reads again.
     """
     configure_joins(spark)
     run_dir = fresh_dir(spark, "merge")
@@ -120,9 +121,9 @@ def merge_requests(
             write_bodies(attach_content(objects, readers), stage).write.parquet(f"{run_dir}/read")
         stats = _per_request(spark.read.parquet(f"{run_dir}/read")) if staged else None
         outcomes = _publish(spark, facts, stats, stage, out_root, 1.0 if stop_after is None else stop_after)
-        outcomes.write.parquet(f"{run_dir}/outcomes")
+        outcomes.write.parquet(f"{run_dir}/{'outcomes' if stop_after is None else 'stopped'}")
         if stop_after is not None:
-            return MergeRun(spark.createDataFrame([], OUTCOME_SCHEMA), out_root)
+            return MergeRun(spark.createDataFrame([], OUTCOME_SCHEMA), out_root, run_dir)
         Store(spark, stage).delete_own(stage)
         return MergeRun(spark.read.parquet(f"{run_dir}/outcomes"), out_root)
     finally:
@@ -130,6 +131,26 @@ def merge_requests(
             df.unpersist()
 
 
+def restart_merge(spark: SparkSession, run_dir: str, requests: DataFrame, objects: DataFrame, out_root: str) -> MergeRun:
+    """Finish a merge of these requests that was stopped, whatever it had published.
+
+    ``run_dir`` is that run's folder below ``spark.checkpoint.dir``; it is left as it is.
+    If all files were decoded when the run stopped, every request is published from the
+    parts staged there, with the files it had then. Otherwise, or if the run had
+    ended after all, the merge starts over.
+    """
+    store = Store(spark, run_dir)
+    # Spark adds this file once a table is complete. Parts are kept until the outcomes are.
+    decoded, ended = (store.exists(f"{run_dir}/{table}/_SUCCESS") for table in ("read", "outcomes"))
+    if ended or not decoded:
+        return merge_requests(spark, requests, objects, out_root)
+    configure_joins(spark)
+    facts, stats = spark.read.parquet(f"{run_dir}/facts"), _per_request(spark.read.parquet(f"{run_dir}/read"))
+    done = f"{fresh_dir(spark, 'merge')}/outcomes"
+    _publish(spark, facts, stats, f"{run_dir}/parts", out_root, 1.0).write.parquet(done)
+    return MergeRun(spark.read.parquet(done), out_root)
+
+
 def _per_request(read: DataFrame) -> DataFrame:
     """Per request: ``rid, files, bad, lines, copies``, from the rows of :func:`write_bodies`."""
     return read.groupBy("rid").agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import brute
 from csvstitch import jobs
 from csvstitch.operators.requests import as_merge_requests, effective_requests
+from csvstitch.plans import batch
 from csvstitch.plans.batch import OUTCOME_SCHEMA, MergeRun, merge_requests
 from csvstitch.session import fresh_dir
 
@@ -190,3 +191,32 @@ def test_published_lines_stay_in_the_tasks_that_read_them(spark, tmp_path):
     lines = MergeRun(outcomes, str(tmp_path)).published_lines(spark, names).select("rid", "feed", "is_first", "value", "line_number")
     assert sorted(map(tuple, lines.collect())) == [(7, "shipments", False, "1", 2), (7, "shipments", True, "h", 1)]
     assert "Join" not in str(MergeRun(outcomes, str(tmp_path)).published_lines(spark)._jdf.queryExecution().optimizedPlan())
+
+
+def test_restarted_merge_decodes_no_file_again(spark, tmp_path, monkeypatch):
+    # Made-up objects; the one without text is not gzip.
+    content = {"in/a.csv.gz": b"h\n1\n\n", "in/b.csv.gz": b"h\n2\n1\n", "in/c.csv.gz": b"", "bad/a.csv.gz": b"h\n3\n", "bad/b.csv.gz": None}
+    stored = [(n, "b", name, n, bytearray(b"h\n" if text is None else gzip.compress(text, mtime=0))) for n, (name, text) in enumerate(content.items())]
+    # The inventory lists one object twice.
+    objects = spark.createDataFrame(stored + stored[:1], "object_id bigint, bucket string, name string, generation bigint, content binary")
+    objects.selectExpr("*", "octet_length(content) size", "timestamp'2026-01-01' created_at").write.parquet(f"{tmp_path}/objects.parquet")
+    patterns = {1: "in/*", 2: "in/a*", 3: "bad/*", 4: "none/*", 5: "in/b*"}
+    requests = [(f"job {n}", n, "b", pattern, f"out/{n}", None) for n, pattern in patterns.items()]
+    log = spark.createDataFrame(requests, "job_name string, request_id bigint, bucket string, input_pattern string, output_prefix string, explicit_header string")
+    log.selectExpr("*", "timestamp'2026-01-01' submitted_at").write.parquet(f"{tmp_path}/merge_jobs.parquet")
+    want = sorted([*((n, True, "h") for n in (1, 2, 5)), *((n, False, v) for n, lines in ((1, ["1", "", "2", "1"]), (2, ["1", ""]), (5, ["2", "1"])) for v in lines)])
+
+    decoded = []
+    monkeypatch.setattr(batch, "write_bodies", lambda *args, write=batch.write_bodies: decoded.append(1) or write(*args))
+    found = jobs.merge_restart_after_stop(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == want and len(decoded) == 1
+
+    # A run that stopped before all files were decoded, and one that had ended and removed its parts.
+    reqs, objects = as_merge_requests(effective_requests(spark.read.parquet(f"{tmp_path}/merge_jobs.parquet"))), spark.read.parquet(f"{tmp_path}/objects.parquet")
+    early, ended = tmp_path / "early", tmp_path / "ended"
+    for table in (early / "facts", ended / "facts", ended / "read", ended / "outcomes"):
+        table.mkdir(parents=True)
+        (table / "_SUCCESS").touch()
+    for n, run_dir in enumerate((early, ended)):
+        run = batch.restart_merge(spark, str(run_dir), reqs, objects, f"{tmp_path}/out-{n}")
+        assert sorted(map(tuple, run.published_lines(spark).select("rid", "is_first", "value").collect())) == want
